@@ -102,11 +102,13 @@ def snapshot_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     (``is_update`` when it is on both sides); identical keys give nothing.
     """
     content = F.struct(*[F.col(c) for c in DIFF_COLUMNS if c != "order_id"])
-    bc = before.select("order_id", content.alias("_row")).groupBy("order_id", "_row").agg(F.count(F.lit(1)).alias("_nb"))
-    ac = after.select("order_id", content.alias("_row")).groupBy("order_id", "_row").agg(F.count(F.lit(1)).alias("_na"))
-    cond = (bc["order_id"].eqNullSafe(ac["order_id"])) & (bc["_row"].eqNullSafe(ac["_row"]))
+    bc = before.select(F.col("order_id").alias("_bk"), content.alias("_br")).groupBy("_bk", "_br").agg(
+        F.count(F.lit(1)).alias("_nb"))
+    ac = after.select(F.col("order_id").alias("_ak"), content.alias("_ar")).groupBy("_ak", "_ar").agg(
+        F.count(F.lit(1)).alias("_na"))
+    cond = F.col("_bk").eqNullSafe(F.col("_ak")) & F.col("_br").eqNullSafe(F.col("_ar"))
     both = bc.join(ac, cond, "full_outer").select(
-        F.coalesce(bc["order_id"], ac["order_id"]).alias("order_id"),
+        F.coalesce(F.col("_bk"), F.col("_ak")).alias("order_id"),
         F.coalesce(F.col("_nb"), F.lit(0)).alias("_nb"), F.coalesce(F.col("_na"), F.lit(0)).alias("_na"))
     per_key = both.groupBy("order_id").agg(
         F.max(F.when(F.col("_nb") != F.col("_na"), 1).otherwise(0)).alias("_differs"),

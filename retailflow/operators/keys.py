@@ -88,3 +88,24 @@ def global_rank(df: DataFrame, value: str, out: str, descending: bool = True, bu
 def value_at_max(value: Column, *order: Column) -> Column:
     """The value of the row with the greatest ``order`` tuple (a partial aggregate, so a hot key costs nothing)."""
     return F.max_by(value, F.struct(*order))
+
+
+def ordered_row_number(df: DataFrame, order: list[Column], out: str) -> DataFrame:
+    """``row_number()`` over all rows of ``df`` in ``order``, without a single-task window.
+
+    Rows are range-partitioned on the ordering and sorted within each partition; a
+    small table of partition sizes gives each partition its offset. The numbered
+    intermediate is checkpointed so both passes see the same rows.
+    """
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    tagged = ranged.select("*", F.spark_partition_id().alias("_part"),
+                           F.monotonically_increasing_id().alias("_seq")).checkpoint(eager=True)
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
+    offsets = sizes.select(
+        "_part", "_first",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"),
+    )
+    numbered = tagged.join(F.broadcast(offsets), "_part").withColumn(
+        out, (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("int"))
+    return numbered.drop("_part", "_seq", "_first", "_offset")
