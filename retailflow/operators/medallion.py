@@ -111,10 +111,11 @@ def batch_times(typed: DataFrame, first_pos: int = 0) -> DataFrame:
 def batch_winners(typed: DataFrame, times: DataFrame) -> DataFrame:
     """The surviving row per (batch, order id): latest event, then later load, then greater payload.
 
+    A row repeated under two feeds ties on all three, so the greater source name decides last.
     NULL order ids form one group per batch. Also returns ``received`` (rows of the group).
     """
     body = F.struct(*[F.col(c) for c in SILVER_COLUMNS if c != "ingested_at"], F.col("src_loaded_at"))
-    order = F.struct("event_ts", "src_loaded_at", "payload")
+    order = F.struct("event_ts", "src_loaded_at", "payload", "record_source")
     w = typed.groupBy("batch_id", "order_id").agg(F.max_by(body, order).alias("_w"),
                                                     F.count(F.lit(1)).alias("received"))
     w = w.select("batch_id", "received", "_w.*")

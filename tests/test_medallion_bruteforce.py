@@ -33,7 +33,7 @@ def replay(typed_rows):
         for key, g in groups.items():
             a["received"] += len(g)
             a["superseded"] += len(g) - 1
-            w = max(g, key=lambda r: (r["event_ts"], r["src_loaded_at"], r["payload"]))
+            w = max(g, key=lambda r: (r["event_ts"], r["src_loaded_at"], r["payload"], r["record_source"]))
             w = dict(w, ingested_at=batch_time)
             if key is None:
                 null_rows.append(w)
@@ -86,7 +86,9 @@ def test_silver_and_history_match_replay(spark, data_root, scale):
             assert got_audit[day][k] == v, (day, k)
 
     hist = customer_history(run.versions, run.times, run.n_batches).collect()
-    got_h = sorted((r.customer_id, r.customer_name, r.effective_from, r.effective_to, r.is_current) for r in hist)
-    want_h = sorted((c, v[0], v[1], v[2], i == len(vs) - 1) for c, vs in history.items() for i, v in enumerate(vs))
+    got_h = sorted(((r.customer_id, r.customer_name, r.effective_from, r.effective_to, r.is_current) for r in hist),
+                   key=repr)
+    want_h = sorted(((c, v[0], v[1], v[2], i == len(vs) - 1) for c, vs in history.items() for i, v in enumerate(vs)),
+                    key=repr)
     assert got_h == want_h
     assert all(isinstance(v[2], dt.datetime) for v in want_h)
