@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.storage import materialize
+
 
 def assign_surrogate_keys(rows: DataFrame, key_cols: list[str], sk_col: str,
                           existing: DataFrame | None = None, buckets: int = 256) -> DataFrame:
@@ -95,11 +97,12 @@ def ordered_row_number(df: DataFrame, order: list[Column], out: str) -> DataFram
 
     Rows are range-partitioned on the ordering and sorted within each partition; a
     small table of partition sizes gives each partition its offset. The numbered
-    intermediate is checkpointed so both passes see the same rows.
+    intermediate is written once so both passes see the same rows.
     """
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = ranged.select("*", F.spark_partition_id().alias("_part"),
-                           F.monotonically_increasing_id().alias("_seq")).checkpoint(eager=True)
+                           F.monotonically_increasing_id().alias("_seq"))
+    tagged = materialize(tagged)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
     offsets = sizes.select(
         "_part", "_first",

@@ -54,12 +54,23 @@ def _number_token(field: str) -> Column:
     return F.nullif(F.regexp_extract(F.col("payload"), pattern, 1), F.lit(""))
 
 
+# Fields that may arrive as JSON numbers; their text is taken as written, not re-printed.
+NUMERIC_FIELDS = ["order_id", "quantity", "unit_price", "sales_amount", "profit_amount", "event_ts"]
+
+
 def payload_texts(bronze: DataFrame) -> DataFrame:
-    """Field texts of each payload: strings unescaped, numbers as written; all NULL when not a JSON object."""
-    is_object = F.json_object_keys("payload").isNotNull()
-    parsed = F.from_json("payload", _SCHEMA)
-    texts = [F.when(is_object, F.coalesce(_number_token(f), parsed[f])).alias(f"t_{f}") for f in PAYLOAD_FIELDS]
-    return bronze.select("*", *texts)
+    """Field texts of each payload: strings unescaped, numbers as written; all NULL when not a JSON object.
+
+    The JSON is parsed once in its own projection, which Spark keeps apart because the
+    parse is referenced by every field.
+    """
+    parsed = bronze.select("*", F.from_json("payload", _SCHEMA).alias("_j"),
+                           F.json_object_keys("payload").isNotNull().alias("_obj"))
+    texts = []
+    for f in PAYLOAD_FIELDS:
+        value = F.coalesce(_number_token(f), F.col("_j")[f]) if f in NUMERIC_FIELDS else F.col("_j")[f]
+        texts.append(F.when(F.col("_obj"), value).alias(f"t_{f}"))
+    return parsed.select(*bronze.columns, *texts)
 
 
 def batch_of(ts: Column) -> Column:
@@ -132,38 +143,42 @@ def winner_outcomes(winners: DataFrame, seeds: DataFrame | None = None) -> DataF
     """
     if seeds is not None:
         winners = winners.unionByName(seeds)
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        # Replace-or-ignore decisions for one order id's batch winners, in batch order. Defined
-        # here so it is shipped to the Python workers with the job rather than imported there.
-        pdf = pdf.sort_values("batch_pos")
-        outcomes = []
-        cur_ts = cur_hash = None
-        for ts, h, pos in zip(pdf["ts"].tolist(), pdf["row_hash"].tolist(), pdf["batch_pos"].tolist()):
-            if pos == SEED_POS:
-                outcomes.append("stored")
-                cur_ts, cur_hash = ts, h
-            elif cur_ts is None:
-                outcomes.append("inserted")
-                cur_ts, cur_hash = ts, h
-            elif ts < cur_ts:
-                outcomes.append("stale")
-            elif h == cur_hash:
-                outcomes.append("unchanged")
-            else:
-                outcomes.append("updated")
-                cur_ts, cur_hash = ts, h
-        return pd.DataFrame({"order_id": pdf["order_id"].tolist(), "batch_pos": pdf["batch_pos"].tolist(),
-                             "outcome": outcomes})
+
+    def fold(batches):
+        # Replace-or-ignore decisions over rows sorted by (order id, batch position); a key's
+        # rows may span Arrow batches, so the current state carries over. Defined here so it
+        # is shipped to the Python workers with the job rather than imported there.
+        key = cur_ts = cur_hash = None
+        for pdf in batches:
+            outcomes = []
+            for k, ts, h, pos in zip(pdf["order_id"].tolist(), pdf["ts"].tolist(), pdf["row_hash"].tolist(),
+                                     pdf["batch_pos"].tolist()):
+                if k != key:
+                    key, cur_ts, cur_hash = k, None, None
+                if pos == SEED_POS:
+                    outcomes.append("stored")
+                    cur_ts, cur_hash = ts, h
+                elif cur_ts is None:
+                    outcomes.append("inserted")
+                    cur_ts, cur_hash = ts, h
+                elif ts < cur_ts:
+                    outcomes.append("stale")
+                elif h == cur_hash:
+                    outcomes.append("unchanged")
+                else:
+                    outcomes.append("updated")
+                    cur_ts, cur_hash = ts, h
+            yield pd.DataFrame({"order_id": pdf["order_id"], "batch_pos": pdf["batch_pos"], "outcome": outcomes})
 
     keyed = winners.where(F.col("order_id").isNotNull())
-    counts = keyed.groupBy("order_id").agg(F.count(F.lit(1)).alias("_versions"))
-    keyed = keyed.join(counts, "order_id")
+    # Counting per key partitions the rows by order id; a key holds at most one row per batch.
+    keyed = keyed.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy("order_id")))
     single = keyed.where(F.col("_versions") == 1).drop("_versions").withColumn("outcome", F.lit("inserted"))
     multi = keyed.where(F.col("_versions") > 1).drop("_versions")
     decided = (
         multi.select("order_id", "batch_pos", F.unix_micros(F.col("event_ts").cast("timestamp")).alias("ts"), "row_hash")
-        .groupBy("order_id")
-        .applyInPandas(fold, "order_id string, batch_pos int, outcome string")
+        .repartition("order_id").sortWithinPartitions("order_id", "batch_pos")
+        .mapInPandas(fold, "order_id string, batch_pos int, outcome string")
     )
     folded = multi.join(decided, ["order_id", "batch_pos"])
     nulls = winners.where(F.col("order_id").isNull()).withColumn("outcome", F.lit("inserted"))

@@ -216,7 +216,7 @@ def merge_pending_job(store: Store, stg: DataFrame, changes: DataFrame, now: dt.
     if store.exists("cdc_offset"):
         consumed = store.read("cdc_offset").first()["change_seq"]
     pending = cdc.pending_changes(changes, consumed) if consumed is not None else changes
-    pending = pending.checkpoint(eager=True)
+    pending = materialize(pending)
     if pending.isEmpty():
         return stg
     top = pending.agg(F.max("change_seq").alias("change_seq"))

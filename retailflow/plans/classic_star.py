@@ -11,6 +11,7 @@ from ..operators.dimensions import dim_customer, dim_date, dim_product, dim_regi
 from ..operators.facts import fact_sales
 from ..operators.staging import stage_sales
 from ..sources.classic_feed import load_raw
+from ..sources.storage import materialize as write_once
 from ..sources.tables import read_table
 
 # Calendar range of the classic date dimension, both ends included.
@@ -34,8 +35,8 @@ class ClassicStar:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the session's checkpoint folder."""
-    return df.checkpoint(eager=True)
+    """Cut lineage with a written table in the session's checkpoint folder."""
+    return write_once(df)
 
 
 def star_from_staging(spark: SparkSession, stg: DataFrame, holidays: DataFrame, territories: DataFrame,

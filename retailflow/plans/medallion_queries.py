@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..operators import gold
 from ..operators.customer_history import customer_history, sales_by_version
 from ..operators.medallion import PAYLOAD_FIELDS, SilverRun
-from ..sources.storage import Store, scratch_root
+from ..sources.storage import Store, materialize, scratch_root
 from ..sources.tables import read_table
 from .classic_star import clock
 
@@ -23,7 +23,7 @@ DEFAULT_AS_OF = dt.date(2026, 1, 1)
 
 
 def _keep(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 @dataclass

@@ -1,8 +1,8 @@
 """Tables kept as versioned Parquet directories under one root folder.
 
 Spark's Parquet tables have no MERGE, UPDATE or DELETE, so every job that changes a
-table writes the next state as a new version directory ``<root>/<table>/v<NNNNNNNNNN>``
-and readers take the latest complete one (the one holding ``_SUCCESS``). Nothing is
+table writes the next state as a new version directory under ``<root>/<table>/`` and
+readers take the latest complete one (the one holding ``_SUCCESS``). Nothing is
 ever deleted or overwritten: a rerun of the same version finds it complete and
 leaves it as it is, which makes a replayed batch idempotent. The root should be a
 folder every executor can reach (for jobs run by the registry, a sub-folder of the
@@ -43,7 +43,12 @@ def scratch_root(spark: SparkSession, label: str = "work") -> str:
 
 
 class Store:
-    """Versioned Parquet tables under ``root``."""
+    """Versioned Parquet tables under ``root``.
+
+    Version ``N`` of a table lives in ``<root>/<table>/v<N>-<attempt>``: every write
+    attempt takes a new folder, and readers take the attempt that completed. An
+    attempt that died midway is simply never read.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -52,16 +57,18 @@ class Store:
     def table_dir(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def version_dir(self, table: str, version: int) -> str:
-        return f"{self.table_dir(table)}/v{version:010d}"
+    def _complete(self, table: str) -> dict[int, str]:
+        done: dict[int, str] = {}
+        for name in list_dirs(self.spark, self.table_dir(table)):
+            head = name.split("-", 1)[0]
+            if head.startswith("v") and head[1:].isdigit():
+                version = int(head[1:])
+                if version not in done and path_exists(self.spark, f"{self.table_dir(table)}/{name}/_SUCCESS"):
+                    done[version] = f"{self.table_dir(table)}/{name}"
+        return done
 
     def versions(self, table: str) -> list[int]:
-        found = []
-        for name in list_dirs(self.spark, self.table_dir(table)):
-            if name.startswith("v") and name[1:].isdigit():
-                if path_exists(self.spark, f"{self.table_dir(table)}/{name}/_SUCCESS"):
-                    found.append(int(name[1:]))
-        return sorted(found)
+        return sorted(self._complete(table))
 
     def latest_version(self, table: str) -> int | None:
         v = self.versions(table)
@@ -74,42 +81,49 @@ class Store:
     def exists(self, table: str, version: int | None = None) -> bool:
         if version is None:
             return self.latest_version(table) is not None
-        return path_exists(self.spark, f"{self.version_dir(table, version)}/_SUCCESS")
+        return version in self._complete(table)
 
     def write(self, df: DataFrame, table: str, version: int | None = None,
               partition_by: list[str] | None = None, options: dict | None = None) -> DataFrame:
         """Write ``df`` as ``version`` (default: the next one) unless that version is already complete."""
         if version is None:
             version = self.next_version(table)
-        target = self.version_dir(table, version)
-        if not path_exists(self.spark, f"{target}/_SUCCESS"):
-            if path_exists(self.spark, target):
-                # An earlier attempt died mid-write; write beside it and let readers skip it.
-                target = f"{self.table_dir(table)}/attempt-{uuid.uuid4().hex[:8]}"
-                self._write(df, target, partition_by, options)
-                return self.spark.read.parquet(target)
-            self._write(df, target, partition_by, options)
-        return self.spark.read.parquet(target)
-
-    @staticmethod
-    def _write(df: DataFrame, target: str, partition_by, options) -> None:
-        w = df.write.mode("errorifexists")
-        for k, v in (options or {}).items():
-            w = w.option(k, v)
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(target)
+        done = self._complete(table).get(version)
+        if done is None:
+            done = f"{self.table_dir(table)}/v{version:010d}-{uuid.uuid4().hex[:8]}"
+            w = df.write.mode("errorifexists")
+            for k, v in (options or {}).items():
+                w = w.option(k, v)
+            if partition_by:
+                w = w.partitionBy(*partition_by)
+            w.parquet(done)
+        return self.spark.read.parquet(done)
 
     def read(self, table: str, version: int | None = None) -> DataFrame:
+        done = self._complete(table)
         if version is None:
-            version = self.latest_version(table)
-            if version is None:
+            if not done:
                 raise FileNotFoundError(f"no complete version of {table} under {self.root}")
-        return self.spark.read.parquet(self.version_dir(table, version))
+            version = max(done)
+        if version not in done:
+            raise FileNotFoundError(f"version {version} of {table} is not complete under {self.root}")
+        return self.spark.read.parquet(done[version])
 
     def read_all(self, table: str) -> DataFrame | None:
         """Union of every complete version, for append-only tables kept as one version per batch."""
-        versions = self.versions(table)
-        if not versions:
+        done = self._complete(table)
+        if not done:
             return None
-        return self.spark.read.parquet(*[self.version_dir(table, v) for v in versions])
+        return self.spark.read.parquet(*[done[v] for v in sorted(done)])
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet under the session's checkpoint folder and read it back.
+
+    Cuts the lineage like a reliable checkpoint but computes the rows only once; the
+    folder is new for every call.
+    """
+    spark = df.sparkSession
+    path = scratch_root(spark, "materialized")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -23,7 +23,7 @@ from ..operators.facts import FACT_COLUMNS, fact_sales
 from ..operators.runs import new_error_rows
 from ..plans.classic_star import CALENDAR_END, CALENDAR_START
 from ..sources.classic_feed import CSV_SCHEMA, FIELD_NAMES, RAW_COLUMNS, tag_landed_lines
-from ..sources.storage import Store
+from ..sources.storage import Store, materialize
 
 # How often the scheduled jobs wake up.
 SCHEDULE = {"processingTime": "5 minutes"}
@@ -80,11 +80,11 @@ def start_change_stream(spark: SparkSession, changes_dir: str, store: Store, che
         version = batch_id + 1
         if store.exists("stg_sales", version):
             return
-        batch = batch.checkpoint(eager=True)
+        batch = materialize(batch)
         latest = batch.agg(F.max("changed_at")).first()[0]
         now = latest or dt.datetime(1970, 1, 1)
         prev = store.read("stg_sales", batch_id)
-        net = cdc.net_changes(cdc.staged_changes(batch, now)).checkpoint(eager=True)
+        net = materialize(cdc.net_changes(cdc.staged_changes(batch, now)))
         if refresh_star:
             refresh_star_tables(store, prev, net, batch_id, now)
         store.write(cdc.merge_changes(prev, net), "stg_sales", version)
@@ -96,7 +96,7 @@ def start_change_stream(spark: SparkSession, changes_dir: str, store: Store, che
 def refresh_star_tables(store: Store, prev_stg: DataFrame, net: DataFrame, batch_id: int, now: dt.datetime) -> None:
     """Rebuild dimensions from the merged staging and replace the fact rows of the batch's orders."""
     version = batch_id + 1
-    stg = cdc.merge_changes(prev_stg, net).checkpoint(eager=True)
+    stg = materialize(cdc.merge_changes(prev_stg, net))
     dc = store.write(dim_customer(stg, now, existing=store.read("dim_customer", batch_id)), "dim_customer", version)
     dp = store.write(dim_product(stg, now, existing=store.read("dim_product", batch_id)), "dim_product", version)
     dr = store.read("dim_region", 0)
@@ -136,7 +136,7 @@ def start_file_ingest(spark: SparkSession, landing_dir: str, store: Store, check
         ordered = batch.withColumn("_scan", F.monotonically_increasing_id())
         w = Window.partitionBy("source_file").orderBy("_block", "_scan")
         lines = ordered.withColumn("line_number", (F.row_number().over(w) + 1).cast("bigint")).drop("_block", "_scan")
-        tagged = tag_landed_lines(lines).checkpoint(eager=True)
+        tagged = materialize(tag_landed_lines(lines))
         store.write(tagged.where(F.col("_reject_reason").isNotNull()).select(*RAW_COLUMNS, "_reject_reason"),
                     "raw_rejects", batch_id)
         store.write(tagged.where(F.col("_reject_reason").isNull()).select(*RAW_COLUMNS), "raw_sales", batch_id)
