@@ -49,8 +49,13 @@ _SCHEMA = ", ".join(f"`{f}` string" for f in PAYLOAD_FIELDS)
 
 
 def _number_token(field: str) -> Column:
-    """The JSON number of ``field`` exactly as written in the payload text, else NULL."""
-    pattern = r'(?:^|[{,])\s*"' + field + r'"\s*:\s*(-?[0-9][0-9.eE+\-]*)'
+    """The JSON number of ``field`` exactly as written in the payload text, else NULL.
+
+    Quotes inside JSON strings are escaped, so an unescaped ``"field"`` followed by a colon
+    can only be the key itself. Starting the pattern with that literal lets the regex
+    engine skip ahead instead of trying every position.
+    """
+    pattern = r'"' + field + r'"\s*:\s*(-?[0-9][0-9.eE+\-]*)'
     return F.nullif(F.regexp_extract(F.col("payload"), pattern, 1), F.lit(""))
 
 

@@ -140,7 +140,7 @@ def category_quarter_share(star: ClassicStar) -> DataFrame:
         "year_quarter", F.col("revenue").desc())
 
 
-def kpi_summary(fact: DataFrame, approximate: bool = False, rsd: float = 0.005) -> DataFrame:
+def kpi_summary(fact: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
     """Headline figures over every fact row; ``approximate`` swaps exact distinct counts for HyperLogLog++."""
     if approximate:
         orders = F.approx_count_distinct("order_id", rsd)

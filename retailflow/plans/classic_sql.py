@@ -105,6 +105,10 @@ STAGING = STAGING_CTE.format(
     title_name=_title("customer_name"), title_region=_title("coalesce(region_raw, 'Unknown')"),
 )
 
+# Sums of cents as decimal(28,2): exact, because a cent total converts to a double without loss here.
+_MONEY = {"money_sales": "CAST(sum(sales_c) / 100.0 AS DECIMAL(28,2))",
+          "money_profit": "CAST(sum(profit_c) / 100.0 AS DECIMAL(28,2))"}
+
 # Staging rows with money back in decimals.
 STAGE_SALES_SQL = STAGING + """
 SELECT order_id, order_date, order_year, order_month, order_month_name, order_quarter, order_day_of_week,
@@ -116,8 +120,8 @@ FROM stg
 """
 
 MARGIN_BAND_DISTRIBUTION_SQL = STAGING + """
-SELECT profit_margin_band, count(*) AS cnt,
-       round(sum(profit_ratio_c) / 100.0 / count(*), 2) AS avg_profit_pct
+SELECT profit_margin_band, CAST(count(*) AS BIGINT) AS cnt,
+       CAST(round(sum(profit_ratio_c) / 100.0 / count(*), 2) AS DOUBLE) AS avg_profit_pct
 FROM stg GROUP BY profit_margin_band
 """
 
@@ -148,10 +152,10 @@ fp AS (SELECT s.*, p.p_category FROM stg s JOIN prod p USING (product))
 
 TOP_PRODUCTS_SQL = _FACT_WITH_PRODUCT + """,
 g AS (
-  SELECT product AS product_name, p_category AS category, CAST(sum(sales_c) AS DECIMAL(28,2)) / 100 AS total_revenue,
-         sum(quantity) AS total_units, CAST(sum(profit_c) AS DECIMAL(28,2)) / 100 AS total_profit,
-         round(sum(profit_ratio_c) / 100.0 / count(*), 2) AS avg_profit_pct,
-         count(DISTINCT order_id) AS number_of_orders
+  SELECT product AS product_name, p_category AS category, {money_sales} AS total_revenue,
+         CAST(sum(quantity) AS BIGINT) AS total_units, {money_profit} AS total_profit,
+         CAST(round(sum(profit_ratio_c) / 100.0 / count(*), 2) AS DOUBLE) AS avg_profit_pct,
+         CAST(count(DISTINCT order_id) AS BIGINT) AS number_of_orders
   FROM fp GROUP BY product, p_category
 )
 SELECT *, CAST(rank() OVER (ORDER BY total_revenue DESC) AS INTEGER) AS overall_rank
@@ -159,36 +163,35 @@ FROM g ORDER BY total_revenue DESC, product_name, category LIMIT 10
 """
 
 CATEGORY_REVENUE_SQL = _FACT_WITH_PRODUCT + """
-SELECT p_category AS category, CAST(sum(sales_c) AS DECIMAL(28,2)) / 100 AS revenue FROM fp GROUP BY p_category
+SELECT p_category AS category, {money_sales} AS revenue FROM fp GROUP BY p_category
 """
 
 REGION_PERFORMANCE_SQL = STAGING + """,
 g AS (
-  SELECT s.region AS region_name, count(DISTINCT order_id) AS total_orders,
-         CAST(sum(sales_c) AS DECIMAL(28,2)) / 100 AS total_revenue,
-         CAST(sum(profit_c) AS DECIMAL(28,2)) / 100 AS total_profit,
-         round(sum(profit_ratio_c) / 100.0 / count(*), 2) AS avg_profit_margin_pct
+  SELECT s.region AS region_name, CAST(count(DISTINCT order_id) AS BIGINT) AS total_orders,
+         {money_sales} AS total_revenue, {money_profit} AS total_profit,
+         CAST(round(sum(profit_ratio_c) / 100.0 / count(*), 2) AS DOUBLE) AS avg_profit_margin_pct
   FROM stg s JOIN region_territories r ON s.region = r.region_name GROUP BY s.region
 )
 SELECT region_name, total_orders, total_revenue, total_profit,
-       round(100.0 * total_revenue / sum(total_revenue) OVER (), 2) AS revenue_pct_of_total,
+       CAST(round(100.0 * total_revenue / sum(total_revenue) OVER (), 2) AS DOUBLE) AS revenue_pct_of_total,
        avg_profit_margin_pct, CAST(rank() OVER (ORDER BY total_profit DESC) AS INTEGER) AS profit_rank
 FROM g
 """
 
 MONTHLY_TREND_SQL = STAGING + """,
 g AS (
-  SELECT order_year AS year_number, order_month AS month_number, strftime(order_date, '%b') AS month_name,
-         strftime(order_date, '%Y-%m') AS year_month, count(DISTINCT order_id) AS orders_count,
-         CAST(sum(sales_c) AS DECIMAL(28,2)) / 100 AS monthly_revenue,
-         CAST(sum(profit_c) AS DECIMAL(28,2)) / 100 AS monthly_profit,
-         round(sum(profit_ratio_c) / 100.0 / count(*), 2) AS avg_profit_margin
+  SELECT CAST(order_year AS INTEGER) AS year_number, CAST(order_month AS INTEGER) AS month_number,
+         strftime(order_date, '%b') AS month_name, strftime(order_date, '%Y-%m') AS year_month,
+         CAST(count(DISTINCT order_id) AS BIGINT) AS orders_count,
+         {money_sales} AS monthly_revenue, {money_profit} AS monthly_profit,
+         CAST(round(sum(profit_ratio_c) / 100.0 / count(*), 2) AS DOUBLE) AS avg_profit_margin
   FROM stg WHERE order_date BETWEEN DATE '2023-01-01' AND DATE '2025-12-31'
   GROUP BY 1, 2, 3, 4
 )
 SELECT *, lag(monthly_revenue) OVER (ORDER BY year_number, month_number) AS prev_month_revenue,
-       round(100.0 * (monthly_revenue - lag(monthly_revenue) OVER (ORDER BY year_number, month_number))
-             / nullif(lag(monthly_revenue) OVER (ORDER BY year_number, month_number), 0), 2) AS mom_growth_pct
+       CAST(round(100.0 * (monthly_revenue - lag(monthly_revenue) OVER (ORDER BY year_number, month_number))
+             / nullif(lag(monthly_revenue) OVER (ORDER BY year_number, month_number), 0), 2) AS DOUBLE) AS mom_growth_pct
 FROM g
 """
 
@@ -197,26 +200,42 @@ f AS (
   SELECT s.*, c.customer_id IS NOT NULL AS has_customer FROM stg s
   LEFT JOIN (SELECT DISTINCT customer_id FROM stg) c USING (customer_id)
 )
-SELECT count(DISTINCT order_id) AS total_orders, count(DISTINCT customer_id) AS unique_customers,
-       CAST(sum(sales_c) AS DECIMAL(28,2)) / 100 AS total_revenue,
-       CAST(sum(profit_c) AS DECIMAL(28,2)) / 100 AS total_profit,
-       round(sum(profit_ratio_c) / 100.0 / count(*), 2) AS avg_profit_margin_pct,
-       round(sum(sales_c) / 100.0 / count(DISTINCT order_id), 2) AS avg_order_value,
-       sum(quantity) AS total_units_sold
+SELECT CAST(count(DISTINCT order_id) AS BIGINT) AS total_orders,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS unique_customers,
+       {money_sales} AS total_revenue, {money_profit} AS total_profit,
+       CAST(round(sum(profit_ratio_c) / 100.0 / count(*), 2) AS DOUBLE) AS avg_profit_margin_pct,
+       CAST(round(sum(sales_c) / 100.0 / count(DISTINCT order_id), 2) AS DOUBLE) AS avg_order_value,
+       CAST(sum(quantity) AS BIGINT) AS total_units_sold
 FROM f
 """
 
 STAGING_NULL_PROFILE_SQL = STAGING + """
-SELECT (SELECT count(*) FROM stg) AS total_rows, 0 AS null_order_ids, 0 AS null_order_dates,
-       0 AS null_customer_ids, 0 AS null_sales,
-       (SELECT count(*) FROM stg WHERE sales_c < 0) AS negative_sales,
-       (SELECT count(*) FROM raw WHERE order_id IS NULL) AS raw_null_order_ids
+SELECT CAST(count(*) AS BIGINT) AS total_rows,
+       CAST(count(*) FILTER (WHERE order_id IS NULL) AS BIGINT) AS null_order_ids,
+       CAST(count(*) FILTER (WHERE order_date IS NULL) AS BIGINT) AS null_order_dates,
+       CAST(count(*) FILTER (WHERE customer_id IS NULL) AS BIGINT) AS null_customer_ids,
+       CAST(count(*) FILTER (WHERE sales_c IS NULL) AS BIGINT) AS null_sales,
+       CAST(count(*) FILTER (WHERE sales_c < 0) AS BIGINT) AS negative_sales,
+       CAST((SELECT count(*) FROM raw WHERE order_id IS NULL) AS BIGINT) AS raw_null_order_ids
+FROM stg
 """
 
 DUPLICATE_ORDER_REPORT_SQL = STAGING + """
-SELECT upper(trim(order_id, ' ')) AS order_id, count(*) AS rows, count(DISTINCT _file_name) AS files,
-       count(DISTINCT (order_date, customer_id, customer_name, product, category, region, sales, quantity, profit))
-         AS versions,
+SELECT upper(trim(order_id, ' ')) AS order_id, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT _file_name) AS BIGINT) AS files,
+       CAST(count(DISTINCT (order_date, customer_id, customer_name, product, category, region, sales, quantity, profit))
+         AS BIGINT) AS versions,
        min(_load_timestamp) AS first_loaded, max(_load_timestamp) AS last_loaded
 FROM raw GROUP BY 1 HAVING count(*) >= 2
 """
+
+
+def _money(sql: str) -> str:
+    return sql.replace("{money_sales}", _MONEY["money_sales"]).replace("{money_profit}", _MONEY["money_profit"])
+
+
+TOP_PRODUCTS_SQL = _money(TOP_PRODUCTS_SQL)
+CATEGORY_REVENUE_SQL = _money(CATEGORY_REVENUE_SQL)
+REGION_PERFORMANCE_SQL = _money(REGION_PERFORMANCE_SQL)
+MONTHLY_TREND_SQL = _money(MONTHLY_TREND_SQL)
+KPI_SUMMARY_SQL = _money(KPI_SUMMARY_SQL)
