@@ -308,3 +308,12 @@ def classic_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     missing = after.join(old_fact.select("order_id"), "order_id", "left_anti")
     added = fact_sales(missing, dc, dp, old.dim_region, CALENDAR_START, CALENDAR_END)
     return old_fact.unionByName(added)
+
+
+def load_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected classic lines per landed file and rule, with the first and last rejected line numbers."""
+    tagged = tag_landed_lines(read_table(spark, data_dir, "order_feed"))
+    return tagged.where(F.col("_reject_reason").isNotNull()).groupBy(
+        F.col("_file_name").alias("file_name"), F.col("_reject_reason").alias("reason")).agg(
+        F.count(F.lit(1)).alias("rejected_lines"), F.min("_line_number").alias("first_line"),
+        F.max("_line_number").alias("last_line"), F.max("_load_timestamp").alias("loaded_at"))

@@ -239,3 +239,18 @@ CATEGORY_REVENUE_SQL = _money(CATEGORY_REVENUE_SQL)
 REGION_PERFORMANCE_SQL = _money(REGION_PERFORMANCE_SQL)
 MONTHLY_TREND_SQL = _money(MONTHLY_TREND_SQL)
 KPI_SUMMARY_SQL = _money(KPI_SUMMARY_SQL)
+
+# Rejected classic lines per file and first broken rule (rules in the raw table's order).
+_LIMITS = [("order_id", 20), ("order_date", 20), ("customer_id", 20), ("customer_name", 100), ("product", 200),
+           ("category", 100), ("region", 50), ("sales", 20), ("quantity", 10), ("profit", 20)]
+LOAD_REJECT_SUMMARY_SQL = STAGING + """,
+tagged AS (
+  SELECT *, CASE WHEN order_id IS NULL THEN 'order_id is NULL' """ + " ".join(
+    f"WHEN length({f}) > {n} THEN '{f} longer than {n} characters'" for f, n in _LIMITS) + """ END AS reason,
+    _row_number + 1 AS line_number
+  FROM raw0
+)
+SELECT _file_name AS file_name, reason, CAST(count(*) AS BIGINT) AS rejected_lines,
+       min(line_number) AS first_line, max(line_number) AS last_line, max(_load_timestamp) AS loaded_at
+FROM tagged WHERE reason IS NOT NULL GROUP BY 1, 2
+"""

@@ -43,8 +43,9 @@ def star_from_staging(spark: SparkSession, stg: DataFrame, holidays: DataFrame,
                       now: dt.datetime, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END,
                       raw: DataFrame | None = None) -> ClassicStar:
     dd = dim_date(spark, start, end, holidays)
-    dc = dim_customer(stg, now)
-    dp = dim_product(stg, now)
+    # Written once: the fact and the reports read each dimension several times.
+    dc = materialize(dim_customer(stg, now))
+    dp = materialize(dim_product(stg, now))
     dr = dim_region(territories, now)
     fact = fact_sales(stg, dc, dp, dr, start, end)
     return ClassicStar(raw, stg, dd, dc, dp, dr, fact)

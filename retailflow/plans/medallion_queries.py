@@ -186,3 +186,14 @@ def quarantine_once(store: Store, silver: DataFrame, batch_mark: int, now: dt.da
 
 def medallion_full_refresh_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return medallion_full_refresh(spark, data_dir, scratch_root(spark, "medallion-refresh"))
+
+
+def silver_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row silver held per order id: when its load batch wrote it and when a later one replaced it."""
+    run = SilverRun(read_table(spark, data_dir, "sales_payloads"), _keep)
+    times = run.times.select("batch_pos", "batch_time")
+    written = times.withColumnRenamed("batch_pos", "from_pos").withColumnRenamed("batch_time", "written_at")
+    replaced = times.withColumnRenamed("batch_pos", "to_pos").withColumnRenamed("batch_time", "replaced_at")
+    return (run.versions.join(written, "from_pos").join(replaced, "to_pos", "left")
+            .select("order_id", "event_ts", "sales_amount", "profit_amount", "customer_id", "record_source",
+                    "row_hash", "written_at", "replaced_at"))

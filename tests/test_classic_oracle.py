@@ -21,6 +21,7 @@ CASES = [
     ("kpi_summary", cq.kpi_summary, S.KPI_SUMMARY_SQL),
     ("staging_null_profile", cq.staging_null_profile, S.STAGING_NULL_PROFILE_SQL),
     ("duplicate_order_report", cq.duplicate_order_report, S.DUPLICATE_ORDER_REPORT_SQL),
+    ("load_reject_summary", cq.load_reject_summary, S.LOAD_REJECT_SUMMARY_SQL),
 ]
 
 

@@ -20,7 +20,7 @@ def replay(typed_rows):
     batches = {}
     for r in typed_rows:
         batches.setdefault(r["batch_id"], []).append(r)
-    silver, null_rows, history, audit = {}, [], {}, {}
+    silver, null_rows, history, audit, written = {}, [], {}, {}, []
     for b in sorted(batches):
         rows = batches[b]
         batch_time = max(r["src_loaded_at"] for r in rows)
@@ -41,6 +41,7 @@ def replay(typed_rows):
             elif key not in silver:
                 silver[key] = w
                 a["inserted"] += 1
+                written.append((key, w["row_hash"], batch_time))
             elif w["event_ts"] < silver[key]["event_ts"]:
                 a["stale"] += 1
             elif w["row_hash"] == silver[key]["row_hash"]:
@@ -48,6 +49,7 @@ def replay(typed_rows):
             else:
                 silver[key] = w
                 a["updated"] += 1
+                written.append((key, w["row_hash"], batch_time))
         latest = {}
         for r in list(silver.values()) + null_rows:
             c = r["customer_id"]
@@ -64,7 +66,7 @@ def replay(typed_rows):
             elif versions[-1][0] != name:
                 versions[-1][2] = batch_time
                 versions.append([name, batch_time, OPEN_END])
-    return silver, null_rows, history, audit
+    return silver, null_rows, history, audit, written
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -72,7 +74,7 @@ def test_silver_and_history_match_replay(spark, data_root, scale):
     bronze = read_table(spark, f"{data_root}/{scale}", "sales_payloads")
     run = SilverRun(bronze, lambda df: df.checkpoint(eager=True))
     typed = [r.asDict() for r in run.typed.collect()]
-    silver, null_rows, history, audit = replay(typed)
+    silver, null_rows, history, audit, written = replay(typed)
 
     got = [r.asDict() for r in run.silver().collect()]
     want = list(silver.values()) + null_rows
@@ -92,3 +94,20 @@ def test_silver_and_history_match_replay(spark, data_root, scale):
                     key=repr)
     assert got_h == want_h
     assert all(isinstance(v[2], dt.datetime) for v in want_h)
+
+
+def test_version_history_matches_replay(spark, data_root):
+    from retailflow.plans.medallion_queries import silver_version_history
+
+    data_dir = f"{data_root}/sf0.001"
+    run = SilverRun(read_table(spark, data_dir, "sales_payloads"))
+    *_, written = replay([r.asDict() for r in run.typed.collect()])
+    got = silver_version_history(spark, data_dir).where("order_id IS NOT NULL").collect()
+    assert sorted((r.order_id, r.row_hash, r.written_at) for r in got) == sorted(written)
+    by_key = {}
+    for r in got:
+        by_key.setdefault(r.order_id, []).append(r)
+    for rows in by_key.values():
+        rows.sort(key=lambda r: r.written_at)
+        assert all(a.replaced_at == b.written_at for a, b in zip(rows, rows[1:]))
+        assert rows[-1].replaced_at is None
