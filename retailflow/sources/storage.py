@@ -127,3 +127,69 @@ def materialize(df: DataFrame) -> DataFrame:
     path = scratch_root(spark, "materialized")
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+class BucketedTable:
+    """A table split into hash buckets of one key, where a new version rewrites only the buckets it changes.
+
+    Version ``N`` holds the rewritten buckets' rows (partitioned by ``bkt``) and a
+    manifest of every bucket's current folder (``NULL`` for an empty bucket), so the
+    current table is read from the latest manifest without listing every version. The
+    manifest has one row per bucket, so its size is fixed by the bucket count, which
+    should be chosen so a bucket holds a few hundred megabytes.
+    """
+
+    def __init__(self, store: Store, table: str, key: str, buckets: int):
+        self.store, self.table, self.key, self.buckets = store, table, key, buckets
+        self.manifest_table = f"{table}_manifest"
+
+    def bucket_of(self, col: str | None = None):
+        from pyspark.sql import functions as F
+
+        return F.pmod(F.xxhash64(F.col(col or self.key)), F.lit(self.buckets)).cast("int")
+
+    def exists(self, version: int) -> bool:
+        return self.store.exists(self.manifest_table, version)
+
+    def _data_dir(self, version: int) -> str:
+        return self.store._complete(self.table)[version]
+
+    def manifest(self, version: int | None = None) -> dict[int, str | None]:
+        rows = self.store.read(self.manifest_table, version).collect()
+        return {r["bucket"]: r["path"] for r in rows}
+
+    def write(self, df: DataFrame, version: int, touched: list[int] | None = None,
+              previous: int | None = None) -> None:
+        """Write ``df`` (the complete rows of the ``touched`` buckets, or of all buckets) as ``version``."""
+        from pyspark.sql import functions as F
+
+        if self.exists(version):
+            return
+        spark = self.store.spark
+        self.store.write(df.withColumn("bkt", self.bucket_of()), self.table, version, partition_by=["bkt"])
+        root = self._data_dir(version)
+        current = {b: None for b in range(self.buckets)} if previous is None else self.manifest(previous)
+        written = set()
+        for name in list_dirs(spark, root):
+            if name.startswith("bkt="):
+                written.add(int(name.split("=", 1)[1]))
+        for b in (range(self.buckets) if touched is None else touched):
+            current[b] = f"{root}/bkt={b}" if b in written else None
+        rows = [(b, p) for b, p in sorted(current.items())]
+        manifest = spark.createDataFrame(rows, "bucket int, path string").coalesce(1)
+        self.store.write(manifest.select(F.col("bucket"), F.col("path")), self.manifest_table, version)
+
+    def schema(self):
+        """Column types of the table's rows (read from its first version)."""
+        first = self.store.versions(self.table)[0]
+        return self.store.spark.read.parquet(self._data_dir(first)).drop("bkt").schema
+
+    def read(self, version: int | None = None, buckets: list[int] | None = None, schema=None) -> DataFrame:
+        schema = schema or self.schema()
+        current = self.manifest(version)
+        wanted = current.keys() if buckets is None else buckets
+        paths = [current[b] for b in sorted(wanted) if current.get(b)]
+        spark = self.store.spark
+        if not paths:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(*paths)

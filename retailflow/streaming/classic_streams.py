@@ -23,7 +23,7 @@ from ..operators.facts import FACT_COLUMNS, fact_sales
 from ..operators.runs import new_error_rows
 from ..plans.classic_star import CALENDAR_END, CALENDAR_START
 from ..sources.classic_feed import CSV_SCHEMA, FIELD_NAMES, RAW_COLUMNS, tag_landed_lines
-from ..sources.storage import Store, materialize
+from ..sources.storage import BucketedTable, Store, materialize
 
 # How often the scheduled jobs wake up.
 SCHEDULE = {"processingTime": "5 minutes"}
@@ -65,52 +65,74 @@ def refresh_daily(daily: DataFrame, old_fact_rows: DataFrame, new_fact_rows: Dat
     return kept.unionByName(daily_rollup(redo))
 
 
+# Hash buckets of order_id for staging and the fact; size so one bucket holds a few hundred MB.
+DEFAULT_BUCKETS = 64
+
+
+def staging_table(store: Store, buckets: int = DEFAULT_BUCKETS) -> BucketedTable:
+    return BucketedTable(store, "stg_sales", "order_id", buckets)
+
+
+def fact_table(store: Store, buckets: int = DEFAULT_BUCKETS) -> BucketedTable:
+    return BucketedTable(store, "fact_sales", "order_id", buckets)
+
+
 def start_change_stream(spark: SparkSession, changes_dir: str, store: Store, checkpoint: str,
-                        trigger: dict | None = None, refresh_star: bool = False) -> None:
+                        trigger: dict | None = None, refresh_star: bool = False,
+                        buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge change files landing in ``changes_dir`` into ``stg_sales`` (and the star, if asked).
 
-    ``store`` must hold version 0 of ``stg_sales`` (and, with ``refresh_star``, of
-    ``dim_customer``, ``dim_product``, ``dim_region``, ``fact_sales`` and ``daily_revenue``).
-    Files are taken one per batch in arrival order, so the two halves of an update,
-    which always land in one file, never split across batches.
+    ``store`` must hold version 0 of the bucketed ``stg_sales`` (and, with ``refresh_star``,
+    of ``dim_customer``, ``dim_product``, ``dim_region``, the bucketed ``fact_sales`` and
+    ``daily_revenue``). Files are taken one per batch in arrival order, so the two halves
+    of an update, which always land in one file, never split across batches. A batch
+    rewrites only the order-id buckets its changes touch.
     """
     stream = spark.readStream.schema(CHANGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(changes_dir)
+    stg_table = staging_table(store, buckets)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        if store.exists("stg_sales", version):
+        if stg_table.exists(version):
             return
         batch = materialize(batch)
         latest = batch.agg(F.max("changed_at")).first()[0]
         now = latest or dt.datetime(1970, 1, 1)
-        prev = store.read("stg_sales", batch_id)
         net = materialize(cdc.net_changes(cdc.staged_changes(batch, now)))
+        # At most one row per bucket comes back to the driver.
+        touched = [r[0] for r in net.select(stg_table.bucket_of().alias("b")).distinct().collect()]
+        prev = stg_table.read(batch_id, touched)
+        merged = materialize(cdc.merge_changes(prev, net))
         if refresh_star:
-            refresh_star_tables(store, prev, net, batch_id, now)
-        store.write(cdc.merge_changes(prev, net), "stg_sales", version)
+            refresh_star_tables(store, stg_table, merged, net, touched, batch_id, now, buckets)
         store.write(batch.agg(F.max("change_seq").alias("change_seq")), "cdc_offset", version)
+        stg_table.write(merged, version, touched, previous=batch_id)
 
     _run(stream, on_batch, checkpoint, trigger)
 
 
-def refresh_star_tables(store: Store, prev_stg: DataFrame, net: DataFrame, batch_id: int, now: dt.datetime) -> None:
-    """Rebuild dimensions from the merged staging and replace the fact rows of the batch's orders."""
+def refresh_star_tables(store: Store, stg_table: BucketedTable, merged: DataFrame, net: DataFrame,
+                        touched: list[int], batch_id: int, now: dt.datetime, buckets: int) -> None:
+    """Rebuild dimensions from the merged staging and replace the fact rows of the batch's orders.
+
+    Only the touched order-id buckets of the fact are rewritten. The dimensions are
+    recomputed from all of staging, since a customer's attributes span all its rows.
+    """
     version = batch_id + 1
-    stg = materialize(cdc.merge_changes(prev_stg, net))
+    # Touched buckets come whole from the merge; every other bucket is as it was.
+    stg = stg_table.read(batch_id).where(~stg_table.bucket_of().isin(touched)).unionByName(merged)
     dc = store.write(dim_customer(stg, now, existing=store.read("dim_customer", batch_id)), "dim_customer", version)
     dp = store.write(dim_product(stg, now, existing=store.read("dim_product", batch_id)), "dim_product", version)
     dr = store.read("dim_region", 0)
-    touched = net.select("order_id").distinct()
-    old_fact = store.read("fact_sales", batch_id)
-    removed = old_fact.join(touched, "order_id", "left_semi")
-    added = fact_sales(stg.join(touched, "order_id", "left_semi"), dc, dp, dr, CALENDAR_START, CALENDAR_END)
-    fact = store.write(old_fact.join(touched, "order_id", "left_anti").unionByName(added), "fact_sales", version)
+    keys = net.select("order_id").distinct()
+    ft = fact_table(store, buckets)
+    old_part = ft.read(batch_id, touched)
+    removed = old_part.join(keys, "order_id", "left_semi")
+    added = fact_sales(merged.join(keys, "order_id", "left_semi"), dc, dp, dr, CALENDAR_START, CALENDAR_END)
+    new_part = materialize(old_part.join(keys, "order_id", "left_anti").unionByName(added))
+    ft.write(new_part, version, touched, previous=batch_id)
     daily = store.read("daily_revenue", batch_id)
-    store.write(refresh_daily(daily, removed, added, fact), "daily_revenue", version)
-
-
-def latest_state(store: Store, table: str) -> DataFrame:
-    return store.read(table)
+    store.write(refresh_daily(daily, removed, added, ft.read(version)), "daily_revenue", version)
 
 
 def start_file_ingest(spark: SparkSession, landing_dir: str, store: Store, checkpoint: str,
