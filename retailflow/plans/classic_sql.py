@@ -254,3 +254,119 @@ SELECT _file_name AS file_name, reason, CAST(count(*) AS BIGINT) AS rejected_lin
        min(line_number) AS first_line, max(line_number) AS last_line, max(_load_timestamp) AS loaded_at
 FROM tagged WHERE reason IS NOT NULL GROUP BY 1, 2
 """
+
+# The calendar dimension: every day of 2023-01-01 .. 2025-12-31 with its parts and flags.
+DIM_DATE_SQL = """
+WITH days AS (
+  SELECT CAST(d AS DATE) AS full_date FROM range(DATE '2023-01-01', DATE '2026-01-01', INTERVAL 1 DAY) t(d)
+)
+SELECT CAST(year(full_date) * 10000 + month(full_date) * 100 + day(full_date) AS INTEGER) AS date_sk, full_date,
+       CAST(day(full_date) AS INTEGER) AS day_of_month, strftime(full_date, '%a') AS day_name,
+       CAST(dayofweek(full_date) AS INTEGER) AS day_of_week, dayofweek(full_date) IN (0, 6) AS is_weekend,
+       CAST(weekofyear(full_date) AS INTEGER) AS week_of_year, CAST(month(full_date) AS INTEGER) AS month_number,
+       strftime(full_date, '%b') AS month_name, strftime(full_date, '%b') AS month_short,
+       CAST(quarter(full_date) AS INTEGER) AS quarter, 'Q' || quarter(full_date) AS quarter_label,
+       CAST(year(full_date) AS INTEGER) AS year_number, 'Q' || quarter(full_date) || '-' || year(full_date) AS year_quarter,
+       strftime(full_date, '%Y-%m') AS year_month,
+       full_date IN (SELECT holiday_date FROM holiday_calendar) AS is_holiday
+FROM days
+"""
+
+# Staging rows that find a calendar day, with the calendar's attributes.
+_FACT_WITH_DATE = STAGING.rstrip() + """,
+cal AS (
+  SELECT full_date, dayofweek(full_date) AS dow, strftime(full_date, '%a') AS day_name,
+         full_date IN (SELECT holiday_date FROM holiday_calendar) AS is_holiday, dayofweek(full_date) IN (0, 6) AS is_weekend
+  FROM (SELECT CAST(d AS DATE) AS full_date FROM range(DATE '2023-01-01', DATE '2026-01-01', INTERVAL 1 DAY) t(d))
+),
+fd AS (SELECT s.*, c.dow, c.day_name, c.is_holiday, c.is_weekend FROM stg s JOIN cal c ON s.order_date = c.full_date)
+"""
+
+CUSTOMER_RFM_SQL = _FACT_WITH_DATE + """,
+dimc AS (
+  SELECT customer_id, arg_max(customer_name_clean, (order_date, customer_name_clean)) AS customer_name,
+         CASE WHEN count(*) >= 3 THEN 'High Value' WHEN count(*) >= 2 THEN 'Mid Tier' ELSE 'Regular' END
+           AS customer_segment
+  FROM stg GROUP BY customer_id
+),
+m AS (
+  SELECT f.customer_id, d.customer_name, d.customer_segment, CAST(count(DISTINCT order_id) AS BIGINT) AS frequency,
+         {money_sales} AS monetary,
+         CAST(DATE '2026-01-01' - max(order_date) AS INTEGER) AS recency_days
+  FROM fd f JOIN dimc d USING (customer_id) GROUP BY f.customer_id, d.customer_name, d.customer_segment
+)
+SELECT customer_id, customer_name, frequency, monetary, recency_days, customer_segment,
+       CASE WHEN monetary >= 400 AND frequency >= 2 THEN 'Champions'
+            WHEN monetary >= 200 AND recency_days <= 60 THEN 'Loyal Customers'
+            WHEN recency_days <= 30 AND frequency = 1 THEN 'New Customers'
+            WHEN recency_days >= 90 THEN 'At Risk' ELSE 'Potential Loyalist' END AS rfm_segment,
+       CAST(rank() OVER (ORDER BY monetary DESC) AS INTEGER) AS revenue_rank
+FROM m
+"""
+
+CATEGORY_QUARTER_SHARE_SQL = _FACT_WITH_DATE + """,
+prod AS (
+  SELECT product, arg_max(category, (order_date, category, category_upper)) AS p_category FROM stg GROUP BY product
+),
+g AS (
+  SELECT order_quarter AS year_quarter, p.p_category AS category, {money_sales} AS revenue,
+         {money_profit} AS profit, CAST(count(DISTINCT order_id) AS BIGINT) AS orders
+  FROM fd JOIN prod p USING (product) GROUP BY 1, 2
+)
+SELECT *, CAST(round(100.0 * revenue / nullif(sum(revenue) OVER (PARTITION BY year_quarter), 0), 2) AS DOUBLE)
+  AS category_share_pct
+FROM g
+"""
+
+WEEKDAY_REVENUE_PROFILE_SQL = _FACT_WITH_DATE + """,
+g AS (
+  SELECT CAST(dow AS INTEGER) AS day_of_week, day_name, CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
+         {money_sales} AS revenue
+  FROM fd GROUP BY 1, 2
+),
+days AS (SELECT dow, count(*) AS n FROM cal GROUP BY dow)
+SELECT day_of_week, day_name, orders, revenue, CAST(n AS BIGINT) AS calendar_days,
+       CAST(round(revenue / n, 2) AS DOUBLE) AS avg_revenue_per_day
+FROM g JOIN days ON g.day_of_week = days.dow
+"""
+
+HOLIDAY_REVENUE_COMPARISON_SQL = _FACT_WITH_DATE + """,
+g AS (
+  SELECT is_holiday, is_weekend, CAST(count(DISTINCT order_date) AS BIGINT) AS selling_days,
+         CAST(count(DISTINCT order_id) AS BIGINT) AS orders, {money_sales} AS revenue
+  FROM fd GROUP BY 1, 2
+)
+SELECT *, CAST(round(revenue / selling_days, 2) AS DOUBLE) AS revenue_per_day FROM g
+"""
+
+CUSTOMER_COHORT_REVENUE_SQL = _FACT_WITH_DATE + """,
+firsts AS (SELECT customer_id, min(order_date) AS first_purchase FROM stg GROUP BY customer_id)
+SELECT CAST(date_trunc('month', first_purchase) AS DATE) AS cohort_month,
+       CAST((year(order_date) - year(first_purchase)) * 12 + month(order_date) - month(first_purchase) AS INTEGER)
+         AS months_since,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS customers, CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
+       {money_sales} AS revenue
+FROM fd JOIN firsts USING (customer_id) GROUP BY 1, 2
+"""
+
+CUSTOMER_NAME_CONFLICTS_SQL = STAGING + """
+SELECT customer_id, CAST(count(DISTINCT customer_name_clean) AS BIGINT) AS name_count,
+       array_to_string(list_sort(list_distinct(list(customer_name_clean))), ' | ') AS names,
+       CAST(count(*) AS BIGINT) AS rows,
+       arg_max(customer_name_clean, (order_date, customer_name_clean)) AS kept_name
+FROM stg GROUP BY customer_id HAVING count(DISTINCT customer_name_clean) >= 2
+"""
+
+PRODUCT_CATEGORY_CONFLICTS_SQL = STAGING + """
+SELECT product, CAST(count(DISTINCT category) AS BIGINT) AS category_count,
+       array_to_string(list_sort(list_distinct(list(category))), ', ') AS categories,
+       CAST(count(*) AS BIGINT) AS rows,
+       arg_max(category, (order_date, category, category_upper)) AS latest_category
+FROM stg GROUP BY product HAVING count(DISTINCT category) >= 2
+"""
+
+CUSTOMER_RFM_SQL = _money(CUSTOMER_RFM_SQL)
+CATEGORY_QUARTER_SHARE_SQL = _money(CATEGORY_QUARTER_SHARE_SQL)
+WEEKDAY_REVENUE_PROFILE_SQL = _money(WEEKDAY_REVENUE_PROFILE_SQL)
+HOLIDAY_REVENUE_COMPARISON_SQL = _money(HOLIDAY_REVENUE_COMPARISON_SQL)
+CUSTOMER_COHORT_REVENUE_SQL = _money(CUSTOMER_COHORT_REVENUE_SQL)

@@ -22,6 +22,14 @@ CASES = [
     ("staging_null_profile", cq.staging_null_profile, S.STAGING_NULL_PROFILE_SQL),
     ("duplicate_order_report", cq.duplicate_order_report, S.DUPLICATE_ORDER_REPORT_SQL),
     ("load_reject_summary", cq.load_reject_summary, S.LOAD_REJECT_SUMMARY_SQL),
+    ("classic_dim_date", cq.classic_dim_date, S.DIM_DATE_SQL),
+    ("customer_rfm", cq.customer_rfm, S.CUSTOMER_RFM_SQL),
+    ("category_quarter_share", cq.category_quarter_share, S.CATEGORY_QUARTER_SHARE_SQL),
+    ("weekday_revenue_profile", cq.weekday_revenue_profile, S.WEEKDAY_REVENUE_PROFILE_SQL),
+    ("holiday_revenue_comparison", cq.holiday_revenue_comparison, S.HOLIDAY_REVENUE_COMPARISON_SQL),
+    ("customer_cohort_revenue", cq.customer_cohort_revenue, S.CUSTOMER_COHORT_REVENUE_SQL),
+    ("customer_name_conflicts", cq.customer_name_conflicts, S.CUSTOMER_NAME_CONFLICTS_SQL),
+    ("product_category_conflicts", cq.product_category_conflicts, S.PRODUCT_CATEGORY_CONFLICTS_SQL),
 ]
 
 
