@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..sources.classic_feed import FIELD_NAMES, RAW_FIELDS, reject_reason
 from ..functions.text import clean_field
+from ..sources.storage import materialize
 from .facts import small_enough
 from .staging import STAGING_COLUMNS, stage_sales
 
@@ -71,8 +72,11 @@ def merge_changes(target: DataFrame, net: DataFrame, update_cols: list[str] | No
 
 def apply_changes(target: DataFrame, changes: DataFrame, now: dt.datetime,
                   update_cols: list[str] | None = None) -> DataFrame:
-    """Clean, net and merge a batch of change rows into staging rows."""
-    return merge_changes(target, net_changes(staged_changes(changes, now)), update_cols)
+    """Clean, net and merge a batch of change rows into staging rows.
+
+    The net changes are written once: the merge checks their size and then joins them.
+    """
+    return merge_changes(target, materialize(net_changes(staged_changes(changes, now))), update_cols)
 
 
 def snapshot_value_diff(before: DataFrame, after: DataFrame) -> DataFrame:
