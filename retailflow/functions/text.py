@@ -36,14 +36,24 @@ def clean_field(c: Column | str, tokens: list[str] = CLASSIC_NULL_TOKENS) -> Col
     return null_if_token(trim_spaces(c), tokens)
 
 
+# Text made only of letters and spaces (and no letter whose title case differs from its
+# upper case), for which Spark's word-capitalising ``initcap`` gives the same result.
+_LETTERS_AND_SPACES = r"^[\p{L} ]*$"
+_TITLE_DIGRAPHS = "[\u01C4-\u01CC\u01F1-\u01F3]"
+
+
 def title_case(c: Column | str) -> Column:
     """Upper-case every letter that follows a non-letter (or starts the text); lower-case the rest.
 
-    ``o'dwyer-hahn`` becomes ``O'Dwyer-Hahn`` and ``3rd`` becomes ``3Rd``. The text is split
-    after every non-letter, so each piece starts with the letter to capitalise.
+    ``o'dwyer-hahn`` becomes ``O'Dwyer-Hahn`` and ``3rd`` becomes ``3Rd``. Text of letters
+    and spaces only takes the built-in ``initcap``; other text is split after every
+    non-letter, so each piece starts with the letter to capitalise.
     """
-    pieces = F.split(F.lower(col_of(c)), r"(?<=[^\p{L}])")
-    return F.array_join(
+    c = col_of(c)
+    pieces = F.split(F.lower(c), r"(?<=[^\p{L}])")
+    general = F.array_join(
         F.transform(pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 30))),
         "",
     )
+    simple = c.rlike(_LETTERS_AND_SPACES) & ~c.rlike(_TITLE_DIGRAPHS)
+    return F.when(simple, F.initcap(c)).otherwise(general)
