@@ -43,9 +43,7 @@ def new_error_rows(runs: DataFrame, errors: DataFrame | None) -> DataFrame:
     fresh = failed_run_errors(runs)
     if errors is not None:
         fresh = fresh.join(errors.select("run_id"), "run_id", "left_anti")
-    existing = None if errors is None else errors.select(F.col("run_id").alias("_rid"), F.col("error_id").alias("_eid"))
-    if existing is not None:
-        existing = existing.withColumnRenamed("_rid", "run_id").withColumnRenamed("_eid", "error_id")
+    existing = None if errors is None else errors.select("run_id", "error_id")
     keys = assign_surrogate_keys(fresh, ["run_id"], "error_id", existing).where(F.col("is_new")).drop("is_new")
     return fresh.join(keys, "run_id").select(*ERROR_COLUMNS)
 

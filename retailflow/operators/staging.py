@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.dates import day_of_week0, parse_ymd, quarter_year_label
+from ..functions.dates import parse_ymd, quarter_year_label
 from ..functions.numbers import MONEY, parse_money, parse_whole
 from ..functions.text import title_case, trim_spaces
 
@@ -110,5 +110,3 @@ def stage_sales(raw: DataFrame, now: dt.datetime, carry: list[str] | None = None
         *carry,
     )
 
-
-__all__ = ["STAGING_COLUMNS", "stage_sales", "margin_band", "unit_price", "profit_ratio", "day_of_week0"]

@@ -17,14 +17,13 @@ from ..operators.dimensions import dim_customer, dim_date, dim_product
 from ..operators.facts import FACT_COLUMNS, fact_sales
 from ..operators.keys import assign_surrogate_keys
 from ..operators.quality import classic_checks
-from ..operators.staging import STAGING_COLUMNS, stage_sales
-from ..sources.classic_feed import RAW_COLUMNS, load_raw
+from ..operators.staging import stage_sales
+from ..sources.classic_feed import RAW_COLUMNS, load_raw, tag_landed_lines
 from ..sources.storage import Store, scratch_root
 from ..sources.tables import read_table
 from . import classic_reports as R
 from .classic_jobs import classic_full_refresh, file_load_summary, load_raw_job
-from .classic_star import CALENDAR_END, CALENDAR_START, ClassicStar, classic_star, clock, materialize, star_from_staging
-from ..sources.classic_feed import tag_landed_lines
+from .classic_star import CALENDAR_END, CALENDAR_START, classic_star, clock, materialize, star_from_staging
 
 # Default past time for as-of reconstructions.
 DEFAULT_AS_OF_TS = dt.datetime(2025, 6, 30, 23, 59, 59)
