@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import date_key, day_of_week0
+from ..sources.storage import materialize
 from .keys import assign_surrogate_keys
 
 # Customer segments by number of staged rows: at least 3 is High Value, at least 2 Mid Tier.
@@ -69,8 +70,12 @@ def customer_attributes(stg: DataFrame) -> DataFrame:
 
 
 def dim_customer(stg: DataFrame, now: dt.datetime, existing: DataFrame | None = None) -> DataFrame:
-    """Customer dimension; ids already in ``existing`` keep their ``customer_sk``."""
-    attrs = customer_attributes(stg)
+    """Customer dimension; ids already in ``existing`` keep their ``customer_sk``.
+
+    The per-customer aggregate is written once, so key assignment and the join read it
+    instead of scanning staging again.
+    """
+    attrs = materialize(customer_attributes(stg))
     old = None if existing is None else existing.select("customer_id", "customer_sk")
     keys = assign_surrogate_keys(attrs, ["customer_id"], "customer_sk", old).drop("is_new")
     ts = F.lit(now).cast("timestamp_ntz")
@@ -86,10 +91,10 @@ def dim_product(stg: DataFrame, now: dt.datetime, existing: DataFrame | None = N
     Names already in ``existing`` keep their ``product_sk``.
     """
     latest = F.max_by(F.struct("category", "category_upper"), F.struct("order_date", "category", "category_upper"))
-    attrs = stg.groupBy(F.col("product").alias("product_name")).agg(
+    attrs = materialize(stg.groupBy(F.col("product").alias("product_name")).agg(
         latest.alias("_latest"),
         (F.sum("unit_price").cast("double") / F.count(F.lit(1))).alias("avg_unit_price"),
-    )
+    ))
     old = None if existing is None else existing.select("product_name", "product_sk")
     keys = assign_surrogate_keys(attrs, ["product_name"], "product_sk", old).drop("is_new")
     return attrs.join(keys, "product_name").select(

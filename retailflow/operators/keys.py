@@ -57,9 +57,11 @@ def global_rank(df: DataFrame, value: str, out: str, descending: bool = True, bu
 
     Distinct values are counted first, so a value held by many rows costs one row. The
     distinct values are cut into ranges at approximate quantiles; each range is ranked
-    in its own task and offset by the number of rows in the ranges above it.
+    in its own task and offset by the number of rows in the ranges above it. The input
+    and the counts are each written once, since both are read more than once.
     """
-    counted = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_cnt"))
+    df = materialize(df)
+    counted = materialize(df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_cnt")))
     probs = [i / buckets for i in range(1, buckets)]
     cuts = counted.select(F.col(value).cast("double").alias("_v")).approxQuantile("_v", probs, rel_error)
     cuts = sorted(set(c for c in cuts if c is not None))
