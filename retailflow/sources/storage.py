@@ -57,22 +57,46 @@ class Store:
     def table_dir(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def _complete(self, table: str) -> dict[int, str]:
-        done: dict[int, str] = {}
+    def _attempts(self, table: str) -> dict[int, list[str]]:
+        """Attempt folders per version, from one listing of the table folder."""
+        found: dict[int, list[str]] = {}
         for name in list_dirs(self.spark, self.table_dir(table)):
             head = name.split("-", 1)[0]
             if head.startswith("v") and head[1:].isdigit():
-                version = int(head[1:])
-                if version not in done and path_exists(self.spark, f"{self.table_dir(table)}/{name}/_SUCCESS"):
-                    done[version] = f"{self.table_dir(table)}/{name}"
+                found.setdefault(int(head[1:]), []).append(f"{self.table_dir(table)}/{name}")
+        return found
+
+    def _done(self, attempts: list[str]) -> str | None:
+        for path in attempts:
+            if path_exists(self.spark, f"{path}/_SUCCESS"):
+                return path
+        return None
+
+    def _complete(self, table: str, only: int | None = None, newest: bool = False) -> dict[int, str]:
+        """Complete versions: all of them, just ``only``, or (``newest``) just the latest complete one.
+
+        Markers are checked only for the versions asked about, so looking up one version
+        costs the same however many versions the table has.
+        """
+        attempts = self._attempts(table)
+        if only is not None:
+            path = self._done(attempts.get(only, []))
+            return {} if path is None else {only: path}
+        done: dict[int, str] = {}
+        for version in sorted(attempts, reverse=True):
+            path = self._done(attempts[version])
+            if path is not None:
+                done[version] = path
+                if newest:
+                    break
         return done
 
     def versions(self, table: str) -> list[int]:
         return sorted(self._complete(table))
 
     def latest_version(self, table: str) -> int | None:
-        v = self.versions(table)
-        return v[-1] if v else None
+        v = self._complete(table, newest=True)
+        return max(v) if v else None
 
     def next_version(self, table: str) -> int:
         latest = self.latest_version(table)
@@ -81,14 +105,14 @@ class Store:
     def exists(self, table: str, version: int | None = None) -> bool:
         if version is None:
             return self.latest_version(table) is not None
-        return version in self._complete(table)
+        return bool(self._complete(table, only=version))
 
     def write(self, df: DataFrame, table: str, version: int | None = None,
               partition_by: list[str] | None = None, options: dict | None = None) -> DataFrame:
         """Write ``df`` as ``version`` (default: the next one) unless that version is already complete."""
         if version is None:
             version = self.next_version(table)
-        done = self._complete(table).get(version)
+        done = self._complete(table, only=version).get(version)
         if done is None:
             done = f"{self.table_dir(table)}/v{version:010d}-{uuid.uuid4().hex[:8]}"
             w = df.write.mode("errorifexists")
@@ -100,7 +124,7 @@ class Store:
         return self.spark.read.parquet(done)
 
     def read(self, table: str, version: int | None = None) -> DataFrame:
-        done = self._complete(table)
+        done = self._complete(table, newest=True) if version is None else self._complete(table, only=version)
         if version is None:
             if not done:
                 raise FileNotFoundError(f"no complete version of {table} under {self.root}")
@@ -152,7 +176,7 @@ class BucketedTable:
         return self.store.exists(self.manifest_table, version)
 
     def _data_dir(self, version: int) -> str:
-        return self.store._complete(self.table)[version]
+        return self.store._complete(self.table, only=version)[version]
 
     def manifest(self, version: int | None = None) -> dict[int, str | None]:
         rows = self.store.read(self.manifest_table, version).collect()
