@@ -108,8 +108,12 @@ class Store:
         return bool(self._complete(table, only=version))
 
     def write(self, df: DataFrame, table: str, version: int | None = None,
-              partition_by: list[str] | None = None, options: dict | None = None) -> DataFrame:
-        """Write ``df`` as ``version`` (default: the next one) unless that version is already complete."""
+              partition_by: list[str] | None = None, options: dict | None = None,
+              read_back: bool = True) -> DataFrame | None:
+        """Write ``df`` as ``version`` (default: the next one) unless that version is already complete.
+
+        Returns the version read back, unless ``read_back`` is false.
+        """
         if version is None:
             version = self.next_version(table)
         done = self._complete(table, only=version).get(version)
@@ -121,7 +125,7 @@ class Store:
             if partition_by:
                 w = w.partitionBy(*partition_by)
             w.parquet(done)
-        return self.spark.read.parquet(done)
+        return self.spark.read.parquet(done) if read_back else None
 
     def read(self, table: str, version: int | None = None) -> DataFrame:
         done = self._complete(table, newest=True) if version is None else self._complete(table, only=version)
@@ -164,13 +168,14 @@ class BucketedTable:
     """
 
     def __init__(self, store: Store, table: str, key: str, buckets: int):
+        """``key`` is a SQL expression over the table's columns, e.g. ``order_id``."""
         self.store, self.table, self.key, self.buckets = store, table, key, buckets
         self.manifest_table = f"{table}_manifest"
 
-    def bucket_of(self, col: str | None = None):
+    def bucket_of(self, key: str | None = None):
         from pyspark.sql import functions as F
 
-        return F.pmod(F.xxhash64(F.col(col or self.key)), F.lit(self.buckets)).cast("int")
+        return F.pmod(F.xxhash64(F.expr(key or self.key)), F.lit(self.buckets)).cast("int")
 
     def exists(self, version: int) -> bool:
         return self.store.exists(self.manifest_table, version)
@@ -178,9 +183,11 @@ class BucketedTable:
     def _data_dir(self, version: int) -> str:
         return self.store._complete(self.table, only=version)[version]
 
+    def _manifest_rows(self, version: int | None = None):
+        return self.store.read(self.manifest_table, version).collect()
+
     def manifest(self, version: int | None = None) -> dict[int, str | None]:
-        rows = self.store.read(self.manifest_table, version).collect()
-        return {r["bucket"]: r["path"] for r in rows}
+        return {r["bucket"]: r["path"] for r in self._manifest_rows(version)}
 
     def write(self, df: DataFrame, version: int, touched: list[int] | None = None,
               previous: int | None = None) -> None:
@@ -190,7 +197,8 @@ class BucketedTable:
         if self.exists(version):
             return
         spark = self.store.spark
-        self.store.write(df.withColumn("bkt", self.bucket_of()), self.table, version, partition_by=["bkt"])
+        self.store.write(df.withColumn("bkt", self.bucket_of()), self.table, version, partition_by=["bkt"],
+                         read_back=False)
         root = self._data_dir(version)
         current = {b: None for b in range(self.buckets)} if previous is None else self.manifest(previous)
         written = set()
@@ -199,18 +207,20 @@ class BucketedTable:
                 written.add(int(name.split("=", 1)[1]))
         for b in (range(self.buckets) if touched is None else touched):
             current[b] = f"{root}/bkt={b}" if b in written else None
-        rows = [(b, p) for b, p in sorted(current.items())]
-        manifest = spark.createDataFrame(rows, "bucket int, path string").coalesce(1)
-        self.store.write(manifest.select(F.col("bucket"), F.col("path")), self.manifest_table, version)
-
-    def schema(self):
-        """Column types of the table's rows (read from its first version)."""
-        first = self.store.versions(self.table)[0]
-        return self.store.spark.read.parquet(self._data_dir(first)).drop("bkt").schema
-
-    def read(self, version: int | None = None, buckets: list[int] | None = None, schema=None) -> DataFrame:
-        schema = schema or self.schema()
-        current = self.manifest(version)
+        schema_json = df.schema.json()
+        rows = [(b, p, schema_json) for b, p in sorted(current.items())]
+        manifest = spark.createDataFrame(rows, "bucket int, path string, schema_json string").coalesce(1)
+        self.store.write(manifest.select(F.col("bucket"), F.col("path"), F.col("schema_json")),
+                         self.manifest_table, version)
+
+    def read(self, version: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+        import json
+
+        from pyspark.sql.types import StructType
+
+        rows = self._manifest_rows(version)
+        schema = StructType.fromJson(json.loads(rows[0]["schema_json"]))
+        current = {r["bucket"]: r["path"] for r in rows}
         wanted = current.keys() if buckets is None else buckets
         paths = [current[b] for b in sorted(wanted) if current.get(b)]
         spark = self.store.spark
