@@ -34,12 +34,26 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
 
 
-def scratch_root(spark: SparkSession, label: str = "work") -> str:
-    """A new folder under the session's ``spark.checkpoint.dir`` for one run's tables."""
+def checkpoint_base(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder.
+
+    On a cluster it must be set (``spark.checkpoint.dir``). A local-mode session runs on one
+    machine, so when it has none a new local folder is made and registered for it.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
+    if base:
+        return base
+    if not spark.sparkContext.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return f"{base.rstrip('/')}/retailflow/{label}-{uuid.uuid4().hex[:12]}"
+    import tempfile
+
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="retailflow-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+def scratch_root(spark: SparkSession, label: str = "work") -> str:
+    """A new folder under the session's ``spark.checkpoint.dir`` for one run's tables."""
+    return f"{checkpoint_base(spark).rstrip('/')}/retailflow/{label}-{uuid.uuid4().hex[:12]}"
 
 
 class Store:
