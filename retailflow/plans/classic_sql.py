@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the classic queries, used by the tests as an independent oracle.
+"""Independent DuckDB SQL for the classic queries, used by the tests as an oracle.
 
 Each statement runs over the landed tables registered as views under their own names
 (``order_feed``, ``holiday_calendar``, ``region_territories``). Money is computed in

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the run-log, query-log and check-log reports, used by the tests.
+"""Independent DuckDB SQL for the run-log, query-log and check-log reports, used by the tests as an oracle.
 
 Each statement runs over ``pipeline_runs``, ``query_history`` or ``check_history`` registered
 as views under those names, with the same default clocks as the queries.
