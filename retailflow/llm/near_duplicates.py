@@ -7,8 +7,8 @@ in 5,000, more similar ones almost always.
 
 Documents with the same set form one class and are compared once. In each table one class of a key,
 chosen by hash, stands for the others, so a key with many classes gives one pair for each of them, and
-classes meet through other tables' choices. A class is first compared with the partner it shares most
-tables with; after that only pairs that would still join two groups are. Comparison is on full sets.
+classes meet through other tables' choices. Classes are first compared with partners that many others have too;
+after that only pairs that would still join two groups are. Comparison is on full sets.
 
 Defined results: a text without words has an empty set and no links; a null id counts as larger than
 any other; rows with the same id are linked only if their texts are.
@@ -114,6 +114,32 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(compared, "a bigint, b bigint")
 
 
+def _links(candidates: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Enough of the similar candidate pairs to hold every group together.
+
+    First each set is compared with its partner that has most candidates itself, so that a large group
+    gathers around a few sets; then with the one it shares most tables with; then all that is left is
+    compared. Only pairs between two groups, as far as those are known, are looked at.
+    """
+    ends = candidates.select("*", F.explode(F.array("a", "b")).alias("end"))
+    fame = ends.groupBy("end").agg(F.count("*").alias("fame"))
+    partner = F.when(F.col("end") == F.col("a"), F.col("b")).otherwise(F.col("a"))
+    famous = ends.withColumn("partner", partner).join(fame.select(F.col("end").alias("partner"), "fame"), "partner")
+    first = famous.groupBy("end").agg(F.max(F.struct("fame", "partner", "a", "b")).alias("pair"))
+    links = materialize(_verified(first.select("pair.a", "pair.b").distinct(), texts, size, percent))
+    for everything in (False, True):
+        groups = connected_components(links)
+        left, right = (groups.select(F.col("node").alias(s), F.col("component").alias(f"group_{s}")) for s in "ab")
+        apart = candidates.join(left, "a", "left").join(right, "b", "left").where(
+            F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b", "tables")
+        if not everything:
+            closest = apart.select("*", F.explode(F.array("a", "b")).alias("end")).groupBy("end").agg(
+                F.max(F.struct("tables", "a", "b")).alias("pair"))
+            apart = closest.select("pair.a", "pair.b").distinct()
+        links = materialize(links.union(_verified(apart, texts, size, percent)))
+    return links
+
+
 def _groups(texts: DataFrame, size: int, percent: int) -> DataFrame:
     """(``id``, ``text_hash``, ``n_shingles``, ``set``, ``group``) of each row; the group is null for an empty set."""
     profiles = materialize(_profiles(texts, size))
@@ -123,15 +149,8 @@ def _groups(texts: DataFrame, size: int, percent: int) -> DataFrame:
     involved = candidates.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     wanted = classes.select("set", "of.*").join(involved, "set", "left_semi")
     found = materialize(texts.join(wanted, ["id", "text_hash"]).groupBy("set").agg(F.first("text").alias("text")))
-    # Each set with the partner it shares most tables with, then what is left between two groups.
-    ends = candidates.select("*", F.explode(F.array("a", "b")).alias("end"))
-    best = ends.groupBy("end").agg(F.max(F.struct("tables", "a", "b")).alias("pair")).select("pair.a", "pair.b").distinct()
-    links = materialize(_verified(best, found, size, percent))
+    links = _links(candidates, found, size, percent)
     groups = connected_components(links)
-    left, right = (groups.select(F.col("node").alias(s), F.col("component").alias(f"group_{s}")) for s in "ab")
-    apart = candidates.join(best, ["a", "b"], "left_anti").join(left, "a", "left").join(right, "b", "left").where(
-        F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
-    groups = connected_components(links.union(_verified(apart, found, size, percent)))
     grouped = profiles.join(groups.select(F.col("node").alias("set"), "component"), "set", "left")
     group = F.when(F.col("n_shingles") > 0, F.coalesce("component", "set"))
     return materialize(grouped.select("id", "text_hash", "n_shingles", "set", group.alias("group")))
