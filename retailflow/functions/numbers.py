@@ -28,8 +28,14 @@ def parse_whole(c: Column | str) -> Column:
 
 
 def pct_of(num: Column, den: Column) -> Column:
-    """round(100 * num / den, 2) as double; NULL when den is NULL or 0."""
-    return F.round(F.lit(100) * num / F.when(den != 0, den), 2).cast("double")
+    """round(100 * num / den, 2) as double, for amounts in cents; NULL when den is NULL or 0.
+
+    Rounded once, half away from zero, from whole cents: a decimal division would round to six places first.
+    """
+    part, whole = (F.abs(c * 100).cast("decimal(30,0)") for c in (num, F.when(den != 0, den)))
+    doubled, total = 2 * whole, 20000 * part + whole
+    hundredths = (total - total % doubled) / doubled
+    return (F.when((num < 0) != (den < 0), -hundredths).otherwise(hundredths) / 100).cast("double")
 
 
 def round2(c: Column) -> Column:

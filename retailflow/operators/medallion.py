@@ -70,10 +70,14 @@ def payload_texts(bronze: DataFrame) -> DataFrame:
     parse is referenced by every field.
     """
     parsed = bronze.select("*", F.from_json("payload", _SCHEMA).alias("_j"),
-                           F.json_object_keys("payload").isNotNull().alias("_obj"))
+                           (F.json_object_keys("payload").isNotNull() & F.col("payload").rlike(r"\}\s*$")).alias("_obj"))
     texts = []
     for f in PAYLOAD_FIELDS:
-        value = F.coalesce(_number_token(f), F.col("_j")[f]) if f in NUMERIC_FIELDS else F.col("_j")[f]
+        value = F.col("_j")[f]
+        if f in NUMERIC_FIELDS:
+            # A key of this name inside a nested object can come first in the text; its number differs.
+            own = _number_token(f).try_cast("double") == value.try_cast("double")
+            value = F.when(own, _number_token(f)).otherwise(value)
         texts.append(F.when(F.col("_obj"), value).alias(f"t_{f}"))
     return parsed.select(*bronze.columns, *texts)
 

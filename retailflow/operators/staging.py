@@ -44,11 +44,12 @@ def margin_band(sales: Column, profit: Column) -> Column:
 
 
 def unit_price(sales: Column, quantity: Column) -> Column:
-    return F.when(quantity > 0, F.round(sales / quantity, 2)).otherwise(F.lit(0)).cast(MONEY)
+    return F.when(quantity > 0, F.round(sales / quantity, 2)).otherwise(F.lit(0)).try_cast(MONEY)
 
 
 def profit_ratio(sales: Column, profit: Column) -> Column:
-    return F.when(sales > 0, F.round(F.lit(100) * profit / sales, 2)).otherwise(F.lit(0)).cast(MONEY)
+    """Profit in percent of sales; NULL where it has too many digits for the column."""
+    return F.when(sales > 0, F.round(F.lit(100) * profit / sales, 2)).otherwise(F.lit(0)).try_cast(MONEY)
 
 
 def valid_row(order_id: Column, order_date: Column) -> Column:

@@ -152,8 +152,8 @@ def payload_key_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def medallion_full_refresh(spark: SparkSession, data_dir: str, root: str, now: dt.datetime | None = None) -> DataFrame:
     """Bronze -> silver -> gold dimensions, fact and mart -> quarantine; answers with the KPI cards.
 
-    Tables are written as new versions, dimensions only gain unseen keys, and the
-    quarantine copy is written once per silver state, so a rerun adds no duplicates.
+    Tables are written as new versions, dimensions only gain unseen keys, and a bad row is
+    copied to quarantine once, so a rerun adds no duplicates.
     """
     now = now or clock()
     store = Store(spark, root)
@@ -170,18 +170,22 @@ def medallion_full_refresh(spark: SparkSession, data_dir: str, root: str, now: d
     dates = store.write(gold.gold_dim_date(spark, lo, hi), "dim_date")
     fact = store.write(gold.gold_fact(silver, history, products, regions), "fact_sales")
     store.write(gold.monthly_region_mart(fact, dates, regions), "agg_monthly_region_sales")
-    quarantine_once(store, silver, run.n_batches, now)
+    quarantine_new(store, silver, now)
     return gold.gold_kpi_cards(fact)
 
 
-def quarantine_once(store: Store, silver: DataFrame, batch_mark: int, now: dt.datetime) -> None:
-    """Append the quarantine copies of one silver state; the state's batch count names the write."""
-    if store.exists("quarantine", batch_mark):
-        return
-    base = 0
+def quarantine_new(store: Store, silver: DataFrame, now: dt.datetime) -> None:
+    """Append the quarantine copies that aren't there yet, compared by rule and row.
+
+    A duplicate's position among the rows of its order id moves when others land, so it isn't compared.
+    """
+    row = F.regexp_replace("payload", r',\s*"rn"\s*:\s*\d+\s*\}$', "}")
+    rows, base = gold.quarantine_rows(silver, now).withColumn("_row", row), 0
     if store.exists("quarantine"):
-        base = int(store.read_all("quarantine").agg(F.max("dq_id")).first()[0] or 0)
-    store.write(gold.number_quarantine(gold.quarantine_rows(silver, now), base), "quarantine", batch_mark)
+        held = store.read_all("quarantine")
+        base = int(held.agg(F.max("dq_id")).first()[0] or 0)
+        rows = rows.join(held.select("rule_name", row.alias("_row")), ["rule_name", "_row"], "left_anti")
+    store.write(gold.number_quarantine(rows, base), "quarantine")
 
 
 def medallion_full_refresh_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,10 @@ from ..sources.storage import BucketedTable, Store, materialize
 # How often the scheduled jobs wake up.
 SCHEDULE = {"processingTime": "5 minutes"}
 
+# Spark's file source forgets files a week older than the newest one: it would skip files that arrive
+# late and take touched ones again. This keeps every path it has taken, in the stream's own log.
+KEEP_ALL_FILES = {"maxFileAge": "36500d"}
+
 CHANGE_SCHEMA = T.StructType(
     [T.StructField(n, T.StringType()) for n in FIELD_NAMES]
     + [T.StructField("cdc_action", T.StringType()), T.StructField("is_update", T.BooleanType()),
@@ -88,14 +92,21 @@ def start_change_stream(spark: SparkSession, changes_dir: str, store: Store, che
     of an update, which always land in one file, never split across batches. A batch
     rewrites only the order-id buckets its changes touch.
     """
-    stream = spark.readStream.schema(CHANGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(changes_dir)
+    stream = spark.readStream.schema(CHANGE_SCHEMA).options(**KEEP_ALL_FILES).option("maxFilesPerTrigger", 1).parquet(changes_dir)
     stg_table = staging_table(store, buckets)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        if stg_table.exists(version):
+        if store.exists("cdc_offset", version):
             return
         batch = materialize(batch)
+        if not stg_table.exists(version):
+            merge_batch(batch, batch_id)
+        # The position moves on only after everything it stands for is stored.
+        store.write(batch.agg(F.max("change_seq").alias("change_seq")), "cdc_offset", version)
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
         latest = batch.agg(F.max("changed_at")).first()[0]
         now = latest or dt.datetime(1970, 1, 1)
         net = materialize(cdc.net_changes(cdc.staged_changes(batch, now)))
@@ -105,7 +116,6 @@ def start_change_stream(spark: SparkSession, changes_dir: str, store: Store, che
         merged = materialize(cdc.merge_changes(prev, net))
         if refresh_star:
             refresh_star_tables(store, stg_table, merged, net, touched, batch_id, now, buckets)
-        store.write(batch.agg(F.max("change_seq").alias("change_seq")), "cdc_offset", version)
         stg_table.write(merged, version, touched, previous=batch_id)
 
     _run(stream, on_batch, checkpoint, trigger)
@@ -143,7 +153,7 @@ def start_file_ingest(spark: SparkSession, landing_dir: str, store: Store, check
     replayed batch or a touched file loads nothing twice; source files stay in place.
     """
     stream = (
-        spark.readStream.schema(CSV_SCHEMA).option("header", "true").option("quote", '"').option("escape", '"')
+        spark.readStream.schema(CSV_SCHEMA).options(**KEEP_ALL_FILES).option("header", "true").option("quote", '"').option("escape", '"')
         .option("mode", "PERMISSIVE").option("maxFilesPerTrigger", files_per_batch).csv(landing_dir)
         .select(*FIELD_NAMES, F.col("_metadata.file_name").alias("source_file"),
                 F.col("_metadata.file_block_start").alias("_block"),
@@ -169,7 +179,7 @@ def start_file_ingest(spark: SparkSession, landing_dir: str, store: Store, check
 def start_run_error_capture(spark: SparkSession, runs_dir: str, store: Store, checkpoint: str,
                             trigger: dict | None = None) -> None:
     """Copy failed runs from run-log files landing in ``runs_dir`` into ``run_errors``, each run once."""
-    stream = spark.readStream.schema(RUN_SCHEMA).option("maxFilesPerTrigger", 1).parquet(runs_dir)
+    stream = spark.readStream.schema(RUN_SCHEMA).options(**KEEP_ALL_FILES).option("maxFilesPerTrigger", 1).parquet(runs_dir)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if store.exists("run_errors", batch_id):
