@@ -10,7 +10,7 @@ size that every executor can map into memory. Rarer words share one entry, rarer
 the probability of their second word.
 
 Defined results: a null text, or one without words, has no words and null losses; without target texts
-no word is known and every score is 0; repeated rows are scored alike.
+no word is known and all texts get one score; repeated rows are scored alike.
 """
 
 from __future__ import annotations
@@ -73,11 +73,11 @@ def _pairs(words: Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return number, before * (len(vocabulary) + 2) + number
 
 
-def _totals(background: DataFrame, target: DataFrame, keys_of, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _totals(background: DataFrame, target: DataFrame, keys_of, most: int, least: int = LEAST_IN_TARGET) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The most frequent keys in ascending order, with their counts in all texts and in the target's."""
     everything = _counted(background, keys_of, 0).union(_counted(target, keys_of, 1).select("key", F.lit(0).cast("bigint"), "target"))
     sums = everything.groupBy("key").agg(F.sum("n").alias("n"), F.sum("target").alias("target"))
-    top = sums.where(F.col("target") >= LEAST_IN_TARGET).orderBy(F.desc("n"), "key").limit(most).toArrow()
+    top = sums.where(F.col("target") >= least).orderBy(F.desc("n"), "key").limit(most).toArrow()
     keys, n, own = (top.column(c).to_numpy() for c in ("key", "n", "target"))
     order = np.argsort(keys)
     return keys[order], n[order], own[order]
@@ -88,7 +88,7 @@ def train_models(background: DataFrame, target: DataFrame) -> np.ndarray:
     vocabulary, _, _ = _totals(background, target, lambda words: words.hash.view(np.int64), VOCABULARY)
     name = ship(background.sparkSession, vocabulary)
     size = len(vocabulary) + 2
-    words, n, own = _totals(background, target, lambda w: _pairs(w, shipped(name))[0], size)
+    words, n, own = _totals(background, target, lambda w: _pairs(w, shipped(name))[0], size, least=0)
     single = np.ones((2, size))
     single[:, words] += np.stack([own, n])
     pairs, n, own = _totals(background, target, lambda w: _pairs(w, shipped(name))[1], PAIRS)
@@ -103,7 +103,9 @@ class Models:
         ends = 5 + np.cumsum(whole[:5])
         self.vocabulary, single, self.pairs, own, n = (whole[end - size: end] for end, size in zip(ends, whole[:5]))
         self.single = single.reshape(2, -1) / single.reshape(2, -1).sum(axis=1, keepdims=True)
-        self.of_pair, self.of_first = (own, n), single.reshape(2, -1)
+        self.of_pair = own, n
+        first = self.pairs // (len(self.vocabulary) + 2)
+        self.of_first = [np.bincount(first, counts, len(self.vocabulary) + 2) for counts in self.of_pair]
 
     def losses(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Each word's loss in nats under either model."""

@@ -126,6 +126,9 @@ def judge_documents(documents: DataFrame, text: str = "text", rules: list[Rule]
 
     ``base_failed``: under 20 words, or over 30 % of the words in repeated eight-word windows.
     ``kept``: neither that nor any rule of the table. A column named ``quality`` is replaced.
+
+    Write the result before filtering on it. Spark moves a filter below the counts and repeats their
+    expressions there, which takes very long.
     """
     work = measure(packed(documents, text=text))
     counts = [c for c in work.columns if c not in ("row", "text")]

@@ -35,6 +35,8 @@ ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_-"
 TRAINING_TEXTS = 20_000
 #: Mean log-likelihood ratio per pair of characters from which a candidate is reported.
 MIN_RATIO = 0.5
+#: Imagined pairs that follow the characters' overall frequencies.
+LEANING = 5.0
 
 
 def _spans(text: Column, pattern: str, kind: str, enough) -> Column:
@@ -100,8 +102,11 @@ def train_ratios(texts: DataFrame, most: int = TRAINING_TEXTS) -> list[float]:
               .groupBy("random", "pair").agg(F.count("*").alias("n")).collect()}
 
     def log_probabilities(label: int) -> list[float]:
-        table = [[counts.get((label, a + b), 0) + 0.5 for b in ALPHABET] for a in ALPHABET]
-        return [math.log(n / sum(row)) for row in table for n in row]
+        # Rare pairs lean on how frequent their second character is, so characters that a kind never has count too.
+        table = [[counts.get((label, a + b), 0) for b in ALPHABET] for a in ALPHABET]
+        single = [sum(column) + 0.5 for column in zip(*table)]
+        share = [n / sum(single) for n in single]
+        return [math.log((n + LEANING * p) / (sum(row) + LEANING)) for row in table for n, p in zip(row, share)]
 
     if not any(label for label, _ in counts):
         return [0.0] * size ** 2
