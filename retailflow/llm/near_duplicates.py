@@ -5,10 +5,10 @@ A table key joins one value of the left with one of the right collection, so 81
 functions instead of 324. Two sets with a similarity of 0.8 meet in some table but for about one pair
 in 5,000, more similar ones almost always.
 
-Documents with the same set form one class and are compared once. In each table one class of a key,
-chosen by hash, stands for the others, so a key with many classes gives one pair for each of them, and
-classes meet through other tables' choices. Classes are first compared with partners that many others have too;
-after that only pairs that would still join two groups are. Comparison is on full sets.
+Documents with the same set form one class and are compared once. In each table one class of a key
+stands for the others, so a key with many classes gives one pair for each of them. That is done twice:
+first the same few classes are chosen wherever possible, which gathers large groups cheaply; then each key
+chooses by itself, and only pairs that would still join two groups are compared. Comparison is on full sets.
 
 Defined results: a text without words has an empty set and no links; a null id counts as larger than
 any other; rows with the same id are linked only if their texts are.
@@ -82,22 +82,32 @@ def _profiles(texts: DataFrame, size: int) -> DataFrame:
         profiled, "id bigint, text_hash bigint, n_shingles bigint, set bigint, sides array<bigint>")
 
 
-def _candidates(classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs (``a``, ``b``) of sets that share table keys, with the number of ``tables``; sizes allow the similarity."""
+def _candidates(classes: DataFrame, percent: int, groups: DataFrame | None = None) -> DataFrame:
+    """Pairs (``a``, ``b``) of sets that share a table key and whose sizes allow the similarity.
+
+    One set of each key stands for all others. Without ``groups`` it is the one with the smallest hash, so a
+    large group gathers around the same few sets in all tables. With ``groups`` (``node``, ``component``) each
+    key chooses by itself, and only pairs that would join two groups are returned.
+    """
+    group, order = F.col("set"), F.xxhash64("set")
+    if groups is not None:
+        classes = classes.join(groups.withColumnRenamed("node", "set"), "set", "left")
+        group, order = F.coalesce("component", "set"), F.xxhash64("key", "set")
     table = F.explode(F.sequence(F.lit(0), F.lit(COLLECTION ** 2 - 1))).alias("table")
-    keys = classes.select("set", "n_shingles", "sides", table).select("set", "n_shingles", F.xxhash64(
+    keys = classes.select("set", group.alias("group"), "n_shingles", "sides", table).select("set", "group", "n_shingles", F.xxhash64(
         "table", F.get("sides", F.floor(F.col("table") / COLLECTION).cast("int")),
         F.get("sides", COLLECTION + F.col("table") % COLLECTION)).alias("key"))
-    chosen = keys.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct(
-        F.xxhash64("key", "set").alias("order"), F.col("set").alias("a"), F.col("n_shingles").alias("n_a"))).alias("one"))
-    pairs = keys.join(chosen.where("n > 1").select("key", "one.a", "one.n_a"), "key").where(F.col("a") != F.col("set"))
-    small, large = F.least("n_a", "n_shingles"), F.greatest("n_a", "n_shingles")
+    chosen = keys.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min(F.struct(
+        order.alias("order"), F.col("set").alias("other"), F.col("group").alias("other_group"), F.col("n_shingles").alias("n_other"))).alias("one"))
+    # Spark takes the exploded keys for as small as the sets' file and would broadcast them.
+    pairs = keys.hint("merge").join(chosen.where("low <> high").select("key", "one.*"), "key").where("group <> other_group")
+    small, large = F.least("n_other", "n_shingles"), F.greatest("n_other", "n_shingles")
     pairs = pairs.where(100 * small >= percent * large)
-    return pairs.groupBy(F.least("a", "set").alias("a"), F.greatest("a", "set").alias("b")).agg(F.count("*").alias("tables"))
+    return pairs.select(F.least("other", "set").alias("a"), F.greatest("other", "set").alias("b")).distinct()
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough; ``texts`` has one ``text`` for each ``set``."""
+def _verified(candidates: DataFrame, classes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs whose full sets are similar enough."""
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sides = []
@@ -109,35 +119,13 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
             linked = pa.array(100 * both >= percent * either)
             yield batch.select(["a", "b"]).filter(linked)
 
-    joined = pairs.select("a", "b").join(texts.select(F.col("set").alias("a"), F.col("text").alias("text_a")), "a")
-    joined = joined.join(texts.select(F.col("set").alias("b"), F.col("text").alias("text_b")), "b")
-    return joined.select("a", "b", "text_a", "text_b").mapInArrow(compared, "a bigint, b bigint")
-
-
-def _links(candidates: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Enough of the similar candidate pairs to hold every group together.
-
-    First each set is compared with its partner that has most candidates itself, so that a large group
-    gathers around a few sets; then with the one it shares most tables with; then all that is left is
-    compared. Only pairs between two groups, as far as those are known, are looked at.
-    """
-    ends = candidates.select("*", F.explode(F.array("a", "b")).alias("end"))
-    fame = ends.groupBy("end").agg(F.count("*").alias("fame"))
-    partner = F.when(F.col("end") == F.col("a"), F.col("b")).otherwise(F.col("a"))
-    famous = ends.withColumn("partner", partner).join(fame.select(F.col("end").alias("partner"), "fame"), "partner")
-    first = famous.groupBy("end").agg(F.max(F.struct("fame", "partner", "a", "b")).alias("pair"))
-    links = materialize(_verified(first.select("pair.a", "pair.b").distinct(), texts, size, percent))
-    for everything in (False, True):
-        groups = connected_components(links)
-        left, right = (groups.select(F.col("node").alias(s), F.col("component").alias(f"group_{s}")) for s in "ab")
-        apart = candidates.join(left, "a", "left").join(right, "b", "left").where(
-            F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b", "tables")
-        if not everything:
-            closest = apart.select("*", F.explode(F.array("a", "b")).alias("end")).groupBy("end").agg(
-                F.max(F.struct("tables", "a", "b")).alias("pair"))
-            apart = closest.select("pair.a", "pair.b").distinct()
-        links = materialize(links.union(_verified(apart, texts, size, percent)))
-    return links
+    pairs = materialize(candidates)
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    wanted = classes.select("set", "of.*").join(involved, "set", "left_semi")
+    found = materialize(texts.join(wanted, ["id", "text_hash"]).groupBy("set").agg(F.first("text").alias("text")))
+    joined = pairs.join(found.select(F.col("set").alias("a"), F.col("text").alias("text_a")), "a")
+    joined = joined.join(found.select(F.col("set").alias("b"), F.col("text").alias("text_b")), "b")
+    return materialize(joined.select("a", "b", "text_a", "text_b").mapInArrow(compared, "a bigint, b bigint"))
 
 
 def _groups(texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -145,12 +133,9 @@ def _groups(texts: DataFrame, size: int, percent: int) -> DataFrame:
     profiles = materialize(_profiles(texts, size))
     classes = profiles.where("n_shingles > 0").groupBy("set").agg(
         F.min(F.struct("id", "text_hash")).alias("of"), F.first("n_shingles").alias("n_shingles"), F.first("sides").alias("sides"))
-    candidates = materialize(_candidates(classes, percent))
-    involved = candidates.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    wanted = classes.select("set", "of.*").join(involved, "set", "left_semi")
-    found = materialize(texts.join(wanted, ["id", "text_hash"]).groupBy("set").agg(F.first("text").alias("text")))
-    links = _links(candidates, found, size, percent)
-    groups = connected_components(links)
+    links = _verified(_candidates(classes, percent), classes, texts, size, percent)
+    apart = _candidates(classes, percent, connected_components(links))
+    groups = connected_components(links.union(_verified(apart, classes, texts, size, percent)))
     grouped = profiles.join(groups.select(F.col("node").alias("set"), "component"), "set", "left")
     group = F.when(F.col("n_shingles") > 0, F.coalesce("component", "set"))
     return materialize(grouped.select("id", "text_hash", "n_shingles", "set", group.alias("group")))
