@@ -140,7 +140,7 @@ def gold_top_products(fact: DataFrame, products: DataFrame, n: int = 10) -> Data
 
 
 def gold_region_performance(fact: DataFrame, regions: DataFrame) -> DataFrame:
-    g = fact.drop("region_code").join(F.broadcast(regions), "region_sk").groupBy("region_code").agg(
+    g = fact.drop("region_code").join(regions, "region_sk").groupBy("region_code").agg(
         F.sum("sales_amount").cast(GOLD_MONEY).alias("revenue"), F.sum("profit_amount").cast(GOLD_MONEY).alias("profit"))
     return g.orderBy(F.col("revenue").desc())
 
@@ -181,7 +181,7 @@ def gold_reporting_table(fact: DataFrame, history: DataFrame, products: DataFram
     f = fact.drop("customer_id", "product_id", "region_code")
     joined = (f.join(history.select("customer_sk", "customer_id", "customer_name"), "customer_sk", "left")
               .join(products.select("product_sk", "product_id", "product_name", "category"), "product_sk", "left")
-              .join(F.broadcast(regions.select("region_sk", "region_code")), "region_sk", "left")
+              .join(regions.select("region_sk", "region_code"), "region_sk", "left")
               .join(F.broadcast(dates.select("date_sk", "full_date", "year", "month", "quarter")), "date_sk", "left"))
     return joined.select("order_id", "full_date", "year", "month", "quarter", "customer_id", "customer_name",
                          "product_id", "product_name", "category", "region_code", "quantity", "sales_amount",
@@ -190,7 +190,7 @@ def gold_reporting_table(fact: DataFrame, history: DataFrame, products: DataFram
 
 def approx_customers_by_region_month(fact: DataFrame, regions: DataFrame, dates: DataFrame,
                                      rsd: float = 0.01) -> DataFrame:
-    joined = (fact.drop("region_code").join(F.broadcast(regions.select("region_sk", "region_code")), "region_sk")
+    joined = (fact.drop("region_code").join(regions.select("region_sk", "region_code"), "region_sk")
               .join(F.broadcast(dates.select("date_sk", "full_date")), "date_sk"))
     return joined.groupBy(F.trunc("full_date", "MM").alias("sales_month"), "region_code").agg(
         F.sum("sales_amount").cast(GOLD_MONEY).alias("revenue"),

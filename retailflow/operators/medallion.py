@@ -22,7 +22,6 @@ customer history, the audit and the name-history report all read.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -145,53 +144,40 @@ def batch_winners(typed: DataFrame, times: DataFrame) -> DataFrame:
 def winner_outcomes(winners: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
     """``winners`` with an ``outcome``: inserted, updated, stale or unchanged.
 
-    NULL order ids never match stored rows, so they are always inserted; an order id
-    with one winner is inserted; only order ids with several winners are folded.
+    NULL order ids never match stored rows, so they are always inserted; the winners of any
+    other order id are folded in the order of their batches.
     ``seeds`` are rows already stored for some of the order ids (position ``SEED_POS``,
     outcome ``stored``); the fold starts from them.
     """
     if seeds is not None:
         winners = winners.unionByName(seeds)
 
-    def fold(batches):
-        # Replace-or-ignore decisions over rows sorted by (order id, batch position); a key's
-        # rows may span Arrow batches, so the current state carries over. Defined here so it
-        # is shipped to the Python workers with the job rather than imported there.
-        key = cur_ts = cur_hash = None
-        for pdf in batches:
-            outcomes = []
-            for k, ts, h, pos in zip(pdf["order_id"].tolist(), pdf["ts"].tolist(), pdf["row_hash"].tolist(),
-                                     pdf["batch_pos"].tolist()):
-                if k != key:
-                    key, cur_ts, cur_hash = k, None, None
-                if pos == SEED_POS:
-                    outcomes.append("stored")
-                    cur_ts, cur_hash = ts, h
-                elif cur_ts is None:
-                    outcomes.append("inserted")
-                    cur_ts, cur_hash = ts, h
-                elif ts < cur_ts:
-                    outcomes.append("stale")
-                elif h == cur_hash:
-                    outcomes.append("unchanged")
-                else:
-                    outcomes.append("updated")
-                    cur_ts, cur_hash = ts, h
-            yield pd.DataFrame({"order_id": pdf["order_id"], "batch_pos": pdf["batch_pos"], "outcome": outcomes})
-
-    keyed = winners.where(F.col("order_id").isNotNull())
-    # Counting per key partitions the rows by order id; a key holds at most one row per batch.
-    keyed = keyed.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy("order_id")))
-    single = keyed.where(F.col("_versions") == 1).drop("_versions").withColumn("outcome", F.lit("inserted"))
-    multi = keyed.where(F.col("_versions") > 1).drop("_versions")
-    decided = (
-        multi.select("order_id", "batch_pos", F.unix_micros(F.col("event_ts").cast("timestamp")).alias("ts"), "row_hash")
-        .repartition("order_id").sortWithinPartitions("order_id", "batch_pos")
-        .mapInPandas(fold, "order_id string, batch_pos int, outcome string")
-    )
-    folded = multi.join(decided, ["order_id", "batch_pos"])
+    def decide(held, version):
+        row = version["row"]
+        outcome = (
+            F.when(row["batch_pos"] == SEED_POS, "stored")
+            .when(F.size(held["outcomes"]) == 0, "inserted")
+            .when(row["event_ts"] < held["event_ts"], "stale")
+            .when(row["row_hash"] == held["row_hash"], "unchanged")
+            .otherwise("updated")
+        )
+        replaces = outcome.isin("stored", "inserted", "updated")
+        return F.struct(
+            F.when(replaces, row["event_ts"]).otherwise(held["event_ts"]).alias("event_ts"),
+            F.when(replaces, row["row_hash"]).otherwise(held["row_hash"]).alias("row_hash"),
+            F.array_append(held["outcomes"], outcome).alias("outcomes"),
+        )
+
+    # An order id has at most one row per batch, so its versions fit in one array.
+    version = F.struct("batch_pos", F.struct(*winners.columns).alias("row"))
+    keyed = winners.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.array_sort(F.collect_list(version)).alias("versions"))
+    nothing = F.struct(F.lit(None).cast("timestamp_ntz").alias("event_ts"), F.lit(None).cast("string").alias("row_hash"),
+                       F.array().cast("array<string>").alias("outcomes"))
+    keyed = keyed.select("versions", F.aggregate("versions", nothing, decide)["outcomes"].alias("outcomes"))
+    folded = keyed.select(F.inline(F.arrays_zip("versions", "outcomes"))).select("versions.row.*", F.col("outcomes").alias("outcome"))
     nulls = winners.where(F.col("order_id").isNull()).withColumn("outcome", F.lit("inserted"))
-    return single.unionByName(folded).unionByName(nulls)
+    return folded.unionByName(nulls)
 
 
 def silver_versions(outcomes: DataFrame, n_batches: int) -> DataFrame:

@@ -15,12 +15,14 @@ LOOKUP_COLUMNS = ["order_id", "customer_id", "product_name"]
 
 
 def write_clustered(store: Store, fact: DataFrame, key: str = "date_sk", table: str = "fact_sales_clustered") -> DataFrame:
-    """Write ``fact`` range-partitioned and sorted on ``key``.
+    """Write ``fact`` range-partitioned and sorted on ``key``, then on the order id.
 
-    Each output file then covers a contiguous key range (NULL keys together), so Parquet
+    Each output file then covers a contiguous key range (NULL keys first), so Parquet
     min/max statistics let a range filter on ``key`` skip every file outside the range.
+    The order id lets a busy date, or all rows without one, spread over several files.
     """
-    laid_out = fact.repartitionByRange(F.col(key).asc_nulls_first()).sortWithinPartitions(F.col(key).asc_nulls_first())
+    order = [F.col(key).asc_nulls_first(), F.col("order_id").asc_nulls_first()]
+    laid_out = fact.repartitionByRange(*order).sortWithinPartitions(*order)
     return store.write(laid_out, table)
 
 
