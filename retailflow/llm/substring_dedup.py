@@ -2,9 +2,9 @@
 
 First every partition fills a count-min sketch, two rows of cells, and the sketches are merged cell by
 cell. What is counted for a window is its anchor, the four-word piece with the smallest hash: equal
-windows have equal anchors, so the sketch can overestimate how often a window occurs, never
-underestimate it, and neighbouring windows mostly share one count. Then only windows whose estimate
-is two or more are grouped exactly, by 64-bit hash, to find the smallest document id of each.
+windows have equal anchors, so the sketch can overestimate in how many texts a window occurs, never
+underestimate it, and neighbouring windows of one text mostly share one count. Then only windows whose
+estimate is two or more are grouped exactly, by 64-bit hash, to find the smallest document id of each.
 
 Within a batch of documents only the smallest id of a window competes with other batches, so a
 passage that a third of all documents share adds one row per batch to its group.
@@ -78,9 +78,10 @@ def _repeated_cells(texts: DataFrame, width: int) -> np.ndarray:
         held, size = [], 0
         for batch in batches:
             for words in word_slices(batch.column(0), SPACED_WORD):
-                anchors = _anchors(words)[2]
+                starts, _, anchors = _anchors(words)
                 if len(anchors):
-                    held.append(anchors[np.r_[True, anchors[1:] != anchors[:-1]]])
+                    text = words.text[starts]
+                    held.append(anchors[np.r_[True, (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])]])
                     size += len(held[-1])
                 if size >= HELD_ANCHORS:
                     yield from sketch(held)

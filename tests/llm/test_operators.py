@@ -129,6 +129,13 @@ def test_repeated_passages(documents, texts):
     assert_same(rows(remove_repeated_passages(documents), "n_words", "n_removed", "kept_text"), Counter((i, *left(i, t)) for i, t in texts))
 
 
+@pytest.mark.parametrize("size", [13, 22])
+def test_repeated_passages_in_neighbouring_rows(spark, size):
+    passage = " ".join(f"w{i}" for i in range(size))
+    table = spark.createDataFrame([(i, passage) for i in range(5)], "doc_id int, text string").coalesce(1)
+    assert_same(rows(remove_repeated_passages(table), "n_removed"), Counter((i, size if i else 0) for i in range(5)))
+
+
 @pytest.mark.parametrize("size", [4, 5])
 def test_near_duplicates(documents, texts, size):
     sets = []
