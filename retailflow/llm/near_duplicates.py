@@ -8,7 +8,9 @@ in 5,000, more similar ones almost always.
 Documents with the same set form one class and are compared once. In each table one class of a key
 stands for the others, so a key with many classes gives one pair for each of them. That is done twice:
 first the same few classes are chosen wherever possible, which gathers large groups cheaply; then each key
-chooses by itself, and only pairs that would still join two groups are compared. Comparison is on full sets.
+chooses by itself, and only pairs that would still join two groups are compared. Keys that hold several
+groups even then, as pages of one template do, hand their sets to an exact join: sets as similar as asked
+share one of their rarest shingles. Comparison is on full sets.
 
 Defined results: a text without words has an empty set and no links; a null id counts as larger than
 any other; rows with the same id are linked only if their texts are.
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 from ..sources.storage import materialize
 from .components import connected_components
 from .frames import named
+from .shipping import ship, shipped
 from .word_arrays import SPACED_WORD, Words, word_slices
 
 SHINGLE_WORDS = 5
@@ -33,6 +36,8 @@ SIMILAR_PERCENT = 80
 #: Hash values in each of the two collections, and MinHash functions joined in one value.
 COLLECTION = 9
 JOINED = 2
+#: Shingles are counted by the first bits of their hashes, to tell rare ones from common ones.
+COUNTED_BITS = 20
 _LAST_ID = (1 << 63) - 1
 # Odd multipliers, one for each MinHash function.
 _FACTORS = np.random.default_rng(20).integers(1, 1 << 63, 2 * COLLECTION * JOINED, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -82,30 +87,102 @@ def _profiles(texts: DataFrame, size: int) -> DataFrame:
         profiled, "id bigint, text_hash bigint, n_shingles bigint, set bigint, sides array<bigint>")
 
 
-def _candidates(classes: DataFrame, percent: int, groups: DataFrame | None = None) -> DataFrame:
-    """Pairs (``a``, ``b``) of sets that share a table key and whose sizes allow the similarity.
-
-    One set of each key stands for all others. Without ``groups`` it is the one with the smallest hash, so a
-    large group gathers around the same few sets in all tables. With ``groups`` (``node``, ``component``) each
-    key chooses by itself, and only pairs that would join two groups are returned.
-    """
-    group, order = F.col("set"), F.xxhash64("set")
-    if groups is not None:
-        classes = classes.join(groups.withColumnRenamed("node", "set"), "set", "left")
-        group, order = F.coalesce("component", "set"), F.xxhash64("key", "set")
+def _table_keys(classes: DataFrame) -> DataFrame:
+    """(``set``, ``group``, ``n_shingles``, ``key``) of each set in each table."""
     table = F.explode(F.sequence(F.lit(0), F.lit(COLLECTION ** 2 - 1))).alias("table")
-    keys = classes.select("set", group.alias("group"), "n_shingles", "sides", table).select("set", "group", "n_shingles", F.xxhash64(
+    return classes.select("set", "group", "n_shingles", "sides", table).select("set", "group", "n_shingles", F.xxhash64(
         "table", F.get("sides", F.floor(F.col("table") / COLLECTION).cast("int")),
         F.get("sides", COLLECTION + F.col("table") % COLLECTION)).alias("key"))
+
+
+def _grouped(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The sets with their ``group`` by ``groups`` (``node``, ``component``); a set without links is its own."""
+    found = sets.drop("group").join(groups.withColumnRenamed("node", "set"), "set", "left")
+    return found.withColumn("group", F.coalesce("component", "set")).drop("component")
+
+
+def _contested(keys: DataFrame, sets: int) -> DataFrame:
+    """The rows of keys that hold several groups and at least so many sets."""
+    held = keys.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"))
+    # Spark takes the exploded keys for as small as the sets' file and would broadcast them.
+    return keys.hint("merge").join(held.where((F.col("low") != F.col("high")) & (F.col("n") >= sets)).select("key"), "key", "left_semi")
+
+
+def _candidates(keys: DataFrame, percent: int, order: Column) -> DataFrame:
+    """Pairs (``a``, ``b``) of sets of two groups that share a table key and whose sizes allow the similarity.
+
+    One set of each key, the first by ``order``, stands for all others.
+    """
     chosen = keys.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min(F.struct(
         order.alias("order"), F.col("set").alias("other"), F.col("group").alias("other_group"), F.col("n_shingles").alias("n_other"))).alias("one"))
-    # Spark takes the exploded keys for as small as the sets' file and would broadcast them.
     pairs = keys.hint("merge").join(chosen.where("low <> high").select("key", "one.*"), "key").where("group <> other_group")
     small, large = F.least("n_other", "n_shingles"), F.greatest("n_other", "n_shingles")
     pairs = pairs.where(100 * small >= percent * large)
     return pairs.select(F.least("other", "set").alias("a"), F.greatest("other", "set").alias("b")).distinct()
 
 
+def _texts_of(sets: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """(``set``, ``text``) with one text for each of the sets."""
+    wanted = classes.select("set", "of.*").join(sets, "set", "left_semi")
+    return materialize(texts.join(wanted, ["id", "text_hash"]).groupBy("set").agg(F.first("text").alias("text")))
+
+
+def _shingle_counts(texts: DataFrame, size: int) -> np.ndarray:
+    """For each value of a hash's first bits, how many shingles of the texts' sets have it."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNTED_BITS, np.int64)
+        for batch in batches:
+            for words in word_slices(batch.column(0), SPACED_WORD, lower=True):
+                total += np.bincount(_first_bits(shingle_sets(words, size)[0]), minlength=len(total))
+        bits = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(bits), pa.array(total[bits])], ["bits", "n"])
+
+    sums = texts.select("text").mapInArrow(counted, "bits bigint, n bigint").groupBy("bits").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << COUNTED_BITS, np.int64)
+    counts[sums.column("bits").to_numpy()] = sums.column("n").to_numpy()
+    return counts
+
+
+def _first_bits(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - COUNTED_BITS)).astype(np.int64)
+
+
+def _sharing_rare_shingles(sets: DataFrame, size: int, percent: int) -> DataFrame:
+    """All pairs (``a``, ``b``) of sets (``set``, ``group``, ``text``) of two groups that can be similar enough.
+
+    With shingles in one order for all sets, rare ones first, similar sets share a shingle near their
+    beginnings: a set can miss only so many of its own. From the places of the first one they share follows how
+    many they can share at most.
+    """
+    name = ship(sets.sparkSession, _shingle_counts(sets, size))
+
+    def beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = shipped(name)
+        for batch in batches:
+            for words in word_slices(batch.column("text"), SPACED_WORD, lower=True):
+                shingles, bounds = shingle_sets(words, size)
+                n = np.diff(bounds)
+                text = np.repeat(np.arange(words.texts), n)
+                shingles = shingles[np.lexsort((shingles, counts[_first_bits(shingles)], text))]
+                place = np.arange(len(shingles)) - bounds[text]
+                begins = place <= (n + (-percent * n) // 100)[text]
+                rows = pa.array(words.row + text[begins])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("set").take(rows), batch.column("group").take(rows), pa.array(shingles[begins].view(np.int64)),
+                     pa.array(n[text[begins]]), pa.array((n[text] - place)[begins])], ["set", "group", "shingle", "n", "left"])
+
+    rows = materialize(sets.select("set", "group", "text").mapInArrow(
+        beginnings, "set bigint, group bigint, shingle bigint, n bigint, left bigint"))
+    # The largest group of a shingle needs no comparison within itself, so only the other groups' sets look for partners.
+    largest = rows.groupBy("shingle", "group").count().groupBy("shingle").agg(
+        F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+    rows = materialize(rows.join(largest.select("shingle", "largest"), "shingle"))
+    one, two = rows.where("group <> largest").alias("one"), rows.alias("two")
+    enough = f"(100 + {percent}) * least(one.left, two.left) >= {percent} * (one.n + two.n)"
+    pairs = one.join(two, F.expr(f"one.shingle = two.shingle AND one.group <> two.group AND (two.group = two.largest OR one.set < two.set) AND {enough}"))
+    return pairs.select(F.least("one.set", "two.set").alias("a"), F.greatest("one.set", "two.set").alias("b")).distinct()
+
+
 def _verified(candidates: DataFrame, classes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,9 +197,7 @@ def _verified(candidates: DataFrame, classes: DataFrame, texts: DataFrame, size:
             yield batch.select(["a", "b"]).filter(linked)
 
     pairs = materialize(candidates)
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    wanted = classes.select("set", "of.*").join(involved, "set", "left_semi")
-    found = materialize(texts.join(wanted, ["id", "text_hash"]).groupBy("set").agg(F.first("text").alias("text")))
+    found = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), classes, texts)
     joined = pairs.join(found.select(F.col("set").alias("a"), F.col("text").alias("text_a")), "a")
     joined = joined.join(found.select(F.col("set").alias("b"), F.col("text").alias("text_b")), "b")
     return materialize(joined.select("a", "b", "text_a", "text_b").mapInArrow(compared, "a bigint, b bigint"))
@@ -133,9 +208,15 @@ def _groups(texts: DataFrame, size: int, percent: int) -> DataFrame:
     profiles = materialize(_profiles(texts, size))
     classes = profiles.where("n_shingles > 0").groupBy("set").agg(
         F.min(F.struct("id", "text_hash")).alias("of"), F.first("n_shingles").alias("n_shingles"), F.first("sides").alias("sides"))
-    links = _verified(_candidates(classes, percent), classes, texts, size, percent)
-    apart = _candidates(classes, percent, connected_components(links))
-    groups = connected_components(links.union(_verified(apart, classes, texts, size, percent)))
+    links = _verified(_candidates(_table_keys(classes.withColumn("group", F.col("set"))), percent, F.xxhash64("set")), classes, texts, size, percent)
+    keys = materialize(_contested(_table_keys(_grouped(classes, connected_components(links))), 2))
+    links = links.union(_verified(_candidates(keys, percent, F.xxhash64("key", "set")), classes, texts, size, percent))
+    groups = connected_components(links)
+    # Of two sets, one stood for the other.
+    apart = materialize(_contested(_grouped(keys, groups), 3).select("set", "group").distinct())
+    if not apart.isEmpty():
+        pairs = _sharing_rare_shingles(apart.join(_texts_of(apart, classes, texts), "set"), size, percent)
+        groups = connected_components(links.union(_verified(pairs, classes, texts, size, percent)))
     grouped = profiles.join(groups.select(F.col("node").alias("set"), "component"), "set", "left")
     group = F.when(F.col("n_shingles") > 0, F.coalesce("component", "set"))
     return materialize(grouped.select("id", "text_hash", "n_shingles", "set", group.alias("group")))

@@ -159,6 +159,14 @@ def test_near_duplicates(documents, texts, size):
         assert kept.where("text <> ''").count() == len({g for g, s in zip(group, sets) if s}) + 1  # the text of blanks has no group
 
 
+def test_near_duplicates_among_pages_of_one_template(spark):
+    # Any two pages share 160 of 228 five-word shingles; pages 2k and 2k + 1 share 174 of 214.
+    template = " ".join(f"t{i}" for i in range(164))
+    pages = [(i, " ".join([template, *(f"p{i // 2}x{j}" for j in range(14)), *(f"q{i}x{j}" for j in range(20))])) for i in range(400)]
+    found = near_duplicate_groups(spark.createDataFrame(pages, "doc_id int, text string"))
+    assert_same(rows(found, "component_id"), Counter((i, i - i % 2) for i, _ in pages))
+
+
 def test_secrets(spark, documents, texts):
     def known(text):
         assigned = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
