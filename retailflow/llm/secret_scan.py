@@ -19,6 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.storage import materialize
 from .frames import packed, unpacked
 
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -31,7 +32,7 @@ KINDS = ["assign", "access", "hex", "random"]
 MIN_ASSIGNED, MIN_ACCESS = 8, 16
 
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_-"
-#: Texts to train on at most, those with the smallest hashes.
+#: Different texts to train on at most, of those with known secrets and of those without.
 TRAINING_TEXTS = 20_000
 #: Mean log-likelihood ratio per pair of characters from which a candidate is reported.
 MIN_RATIO = 0.5
@@ -75,31 +76,39 @@ def _known_secrets(texts: DataFrame) -> DataFrame:
     return texts.withColumn("known", F.array_sort(F.concat(*(F.coalesce(f, none) for f in found)))).drop("values")
 
 
+def _training_texts(texts: DataFrame, most: int) -> DataFrame:
+    """(``text``, ``copies``, ``known``) of up to ``most`` different texts with known secrets and as many without.
+
+    All texts are searched first, so secrets are trained on however rare they are.
+    """
+    texts = texts.select("text", F.xxhash64("text").alias("key"))
+    labelled = materialize(_known_secrets(texts).groupBy("key", (F.size("known") > 0).alias("secret")).agg(F.count("*").alias("copies")))
+    with_secrets, without = (labelled.where(kind).orderBy("key").limit(most) for kind in ("secret", "NOT secret"))
+    chosen = with_secrets.union(without).select("key", "copies")
+    return _known_secrets(texts.join(chosen, "key").dropDuplicates(["key"]).select("text", "copies"))
+
+
 def train_ratios(texts: DataFrame, most: int = TRAINING_TEXTS) -> list[float]:
     """Log-likelihood ratio of each pair of characters: random strings against ordinary identifiers.
 
-    ``texts`` has a column ``text``. Trains on all texts, or on the ``most`` with the smallest hashes.
-    Returns ``len(ALPHABET) ** 2`` numbers, row by row of the first character.
+    ``texts`` has a column ``text``. Trains on up to ``most`` different texts with known secrets and as many
+    without, those with the smallest hashes. Returns ``len(ALPHABET) ** 2`` numbers, row by row of the first character.
     """
-    key = F.xxhash64("text")
-    last = texts.select(key.alias("key")).orderBy("key").limit(most).agg(F.max("key")).first()[0]
     size = len(ALPHABET)
-    if last is None:
-        return [0.0] * size ** 2
     text = F.col("text")
-    sample = _known_secrets(texts.where(key <= last))
+    sample = _training_texts(texts, most)
     secrets = F.transform("known", lambda s: F.substring(text, s["start"] + 1, s["end"] - s["start"]))
     secrets = F.transform(secrets, lambda s: F.regexp_extract(s, r"[A-Za-z0-9+/_-]+$", 0))
     words = F.filter(F.split(text, "[^A-Za-z0-9+/_-]+"), lambda w: F.length(w) >= 6)
     words = F.when(F.size("known") == 0, words)
-    labelled = sample.select(F.explode(F.array(
+    labelled = sample.select("copies", F.explode(F.array(
         F.struct(F.lit(1).alias("random"), secrets.alias("strings")),
-        F.struct(F.lit(0).alias("random"), words.alias("strings")))).alias("of")).select("of.*")
-    labelled = labelled.select("random", F.explode("strings").alias("string"))
-    pairs = labelled.select("random", F.explode(F.transform(
+        F.struct(F.lit(0).alias("random"), words.alias("strings")))).alias("of")).select("copies", "of.*")
+    labelled = labelled.select("copies", "random", F.explode("strings").alias("string"))
+    pairs = labelled.select("copies", "random", F.explode(F.transform(
         F.sequence(F.lit(1), F.greatest(F.length("string") - 1, F.lit(1))), lambda i: F.substring("string", i, 2))).alias("pair"))
     counts = {(r["random"], r["pair"]): r["n"] for r in pairs.where(F.length("pair") == 2)
-              .groupBy("random", "pair").agg(F.count("*").alias("n")).collect()}
+              .groupBy("random", "pair").agg(F.sum("copies").alias("n")).collect()}
 
     def log_probabilities(label: int) -> list[float]:
         # Rare pairs lean on how frequent their second character is, so characters that a kind never has count too.

@@ -191,6 +191,13 @@ def test_random_strings_are_told_from_identifiers(spark):
     assert [text[s["start"]:s["end"]] for s in spans] == ["xQ7zK2vB9wR5mT8kJ4hG1"]
 
 
+def test_rare_secrets_are_trained_on(spark):
+    # Made-up keys in 5 of 3,005 texts.
+    train = [(i, "secret = " + "".join(random.Random(i).choices(string.ascii_letters + string.digits, k=400))) for i in range(5)]
+    train += [(i, f"the customer_order_history table joins monthly_region_summary {i}") for i in range(5, 3005)]
+    assert any(train_ratios(spark.createDataFrame(train, "doc_id int, text string"), most=20))
+
+
 def test_languages_of_unseen_texts(spark, documents):
     english = "the river runs through the quiet town and they watched with the lamps of night "
     german = "der Fluss fließt durch die ruhige Stadt und sie schauten mit den Lichtern der Nacht "
