@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from .bpe_codec import encode_documents
 from .decontamination import find_benchmark_passages
+from .fill_in_middle import move_middles, restored
 from .language_id import identify_languages, train_prototypes
 from .lm_scoring import good_documents, score_documents, train_models
 from .near_duplicates import near_duplicate_groups
@@ -110,3 +111,11 @@ def likeness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     models = train_models(documents, good_documents(documents, read_table(spark, data_dir, "labels")))
     return score_documents(documents, models).select("doc_id", "n_words", "target_loss", "background_loss", "score")
+
+
+def fill_in_middle_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut, with digests of the text to learn from and of the text restored from it."""
+    moved = move_middles(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return moved.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
