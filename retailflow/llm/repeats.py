@@ -50,7 +50,11 @@ def find_runs(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
     The text ``t`` has the words ``hashes[first[t]:first[t + 1]]``.
     """
     marked = _separated(hashes, first)
+    marks = first + np.arange(len(first))
     place, period = _grid_matches(marked, int(np.diff(first).max(initial=0)))
+    text = np.searchsorted(marks, place, "right") - 1
+    within = place + period < marks[text + 1]
+    place, period, text = place[within], period[within], text[within]
     needed = np.maximum(LEAST_TIMES * period, LEAST_WORDS) - period
     # Most matches end within a few words; only texts with others need their suffixes sorted.
     enough = np.minimum(needed, PERIOD)
@@ -59,20 +63,19 @@ def find_runs(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
     mirrored = len(marked) - place
     left = equal_steps(back, mirrored - period, mirrored, enough)
     likely = right + left >= enough
-    place, period, needed = place[likely], period[likely], needed[likely]
-    text = np.searchsorted(first + np.arange(len(first)), place, "right") - 1
-    texts = np.unique(text)
+    place, period, needed, text = place[likely], period[likely], needed[likely], text[likely]
+    if not len(place):
+        return tuple(np.empty(0, np.int64) for _ in range(4))
 
     # The same places in the sequence of these texts alone.
+    texts = np.unique(text)
     sizes = np.diff(first)[texts]
     chosen = np.concatenate([[0], np.cumsum(sizes)])
     words = np.arange(chosen[-1]) + np.repeat(first[texts] - chosen[:-1], sizes)
     numbers = np.unique(_separated(hashes[words], chosen), return_inverse=True)[1]
     begin = chosen[:-1] + np.arange(1, len(texts) + 1)
     own = np.searchsorted(texts, text)
-    place = place - (first + np.arange(1, len(first) + 1))[text] + begin[own]
-    if not len(place):
-        return tuple(np.empty(0, np.int64) for _ in range(4))
+    place = place - marks[text] - 1 + begin[own]
     right = CommonPrefixes(numbers).lengths(place, place + period)
     mirrored = len(numbers) - place
     left = CommonPrefixes(numbers[::-1]).lengths(mirrored - period, mirrored)

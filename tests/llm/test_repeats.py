@@ -10,6 +10,8 @@ import pytest
 from retailflow.llm.common_prefixes import CommonPrefixes
 from retailflow.llm.repeats import collapse_repeats
 
+from .conftest import prose
+
 
 def runs_of(words: list[str]) -> list[tuple[int, int, int]]:
     """Every maximal stretch of each period, without those that have a smaller one."""
@@ -41,7 +43,8 @@ def repeating() -> list[str | None]:
             part = [dice.choice(letters) for _ in range(dice.randint(1, 40))]
             words += part * dice.choice([1, 1, 2, 4, 5, 9])
         texts.append(dice.choice([" ", "  ", "\n"]).join(words))
-    return texts
+    # Copies side by side are no run.
+    return texts + [prose(1, 50)] * 30
 
 
 def test_runs_and_collapsed_texts(spark, repeating):
