@@ -171,3 +171,11 @@ def sales_by_version(silver: DataFrame, history: DataFrame) -> DataFrame:
         F.sum("sales_amount").cast("decimal(22,2)").alias("revenue"),
         F.sum("profit_amount").cast("decimal(22,2)").alias("profit"),
     )
+
+
+def history_as_of(history: DataFrame, ts: dt.datetime) -> DataFrame:
+    """The versions opened by ``ts``; one that was closed later is shown as the current one it then was."""
+    open_then = F.col("effective_to") > F.lit(ts)
+    return history.where(F.col("effective_from") <= F.lit(ts)).withColumns({
+        "effective_to": F.when(open_then, F.lit(OPEN_END).cast("timestamp_ntz")).otherwise(F.col("effective_to")),
+        "is_current": open_then})

@@ -13,13 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import gold
-from ..operators.customer_history import customer_history, sales_by_version
+from ..operators.co_purchase import bought_together
+from ..operators.customer_history import customer_history, history_as_of, sales_by_version
+from ..operators.demand import demand_forecast
 from ..operators.medallion import PAYLOAD_FIELDS, SilverRun
+from ..operators.restatement import revenue_restatement as restated_months
 from ..sources.storage import Store, materialize, scratch_root
 from ..sources.tables import read_table
 from .classic_star import clock
 
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
+HISTORY_AS_OF = dt.datetime(2025, 6, 30, 23, 59, 59)
+FORECAST_CUTOFF = dt.date(2025, 11, 30)
 
 
 def _keep(df: DataFrame) -> DataFrame:
@@ -201,3 +206,24 @@ def silver_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return (run.versions.join(written, "from_pos").join(replaced, "to_pos", "left")
             .select("order_id", "event_ts", "sales_amount", "profit_amount", "customer_id", "record_source",
                     "row_hash", "written_at", "replaced_at"))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For cross-selling: the ten products that most customers of a product also bought."""
+    return bought_together(medallion_star(spark, data_dir).fact)
+
+
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What late orders and corrections changed about each month's revenue since it closed."""
+    run = SilverRun(read_table(spark, data_dir, "sales_payloads"), _keep)
+    return restated_months(run.versions, run.times, run.n_batches)
+
+
+def product_demand_forecast(spark: SparkSession, data_dir: str, cutoff: dt.date = FORECAST_CUTOFF) -> DataFrame:
+    """For stock planning: expected units per product in each of the four weeks after the cutoff."""
+    return demand_forecast(medallion_star(spark, data_dir).fact, cutoff)
+
+
+def customer_history_as_of(spark: SparkSession, data_dir: str, ts: dt.datetime = HISTORY_AS_OF) -> DataFrame:
+    """The customer dimension as it stood at ``ts``, for audits and for repeating old reports."""
+    return history_as_of(medallion_customer_history(spark, data_dir), ts)
