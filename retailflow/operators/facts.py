@@ -38,22 +38,26 @@ def lookup_join(left: DataFrame, right: DataFrame, on, how: str = "left", limit:
 
 
 def fact_sales(stg: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, dim_region: DataFrame,
-               calendar_start: dt.date, calendar_end: dt.date) -> DataFrame:
-    """Fact rows in the shape of ``FACT_COLUMNS`` (no ``fact_sk``/load time; see ``with_fact_lineage``)."""
+               calendar_start: dt.date, calendar_end: dt.date, carry: list[str] | None = None) -> DataFrame:
+    """Fact rows in the shape of ``FACT_COLUMNS`` (no ``fact_sk``/load time; see ``with_fact_lineage``).
+
+    ``carry`` names further staging columns passed through after them.
+    """
+    carry = carry or []
     d = F.col("order_date")
     in_calendar = d.between(F.lit(calendar_start), F.lit(calendar_end))
     base = stg.select(
         "order_id", "customer_id", F.col("product").alias("product_name"), F.col("region").alias("region_name"),
         F.when(in_calendar, date_key(d)).alias("date_sk"),
         F.col("sales").alias("sales_amount"), F.col("quantity").alias("quantity_sold"),
-        F.col("profit").alias("profit_amount"), "unit_price", "profit_ratio",
+        F.col("profit").alias("profit_amount"), "unit_price", "profit_ratio", *carry,
     )
     joined = (
         base.join(dim_customer.select("customer_id", "customer_sk"), "customer_id", "left")
         .join(dim_product.select("product_name", "product_sk"), "product_name", "left")
     )
     joined = lookup_join(joined, dim_region.select("region_name", "region_sk"), "region_name", "left")
-    return joined.select(*FACT_COLUMNS)
+    return joined.select(*FACT_COLUMNS, *carry)
 
 
 def with_fact_lineage(fact: DataFrame, now: dt.datetime) -> DataFrame:

@@ -100,3 +100,26 @@ def slowest_queries_per_database(queries: DataFrame, now: dt.datetime, k: int =
     ranked = recent.withColumn("rank_in_database", F.row_number().over(w)).where(F.col("rank_in_database") <= k)
     return ranked.select("database_name", "query_id", "user_name", "warehouse_name", "total_elapsed_time",
                          "bytes_scanned", "start_time", F.col("rank_in_database").cast("int"))
+
+
+def incidents(runs: DataFrame) -> DataFrame:
+    """Failed runs of each task from the first one to the next success, which ends the incident.
+
+    A failed run belongs to the incident after as many successes as came before it. Successes are counted per day first
+    and then within the day, so a task's whole history never has to be sorted in one place.
+    """
+    task = ["pipeline_name", "task_name"]
+    known = runs.where(F.col("status").isin("FAILED", "SUCCEEDED")).withColumn("day", F.to_date("started_at"))
+    good = (F.col("status") == "SUCCEEDED").cast("bigint")
+    days = known.groupBy(*task, "day").agg(F.sum(good).alias("of_day"))
+    earlier = Window.partitionBy(*task).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(*task, "day", F.coalesce(F.sum("of_day").over(earlier), F.lit(0)).alias("earlier"))
+    within = Window.partitionBy(*task, "day").orderBy("started_at", "run_id").rowsBetween(Window.unboundedPreceding, -1)
+    placed = known.withColumn("before", F.coalesce(F.sum(good).over(within), F.lit(0))).join(days, [*task, "day"])
+    failed = F.col("status") == "FAILED"
+    first = F.min(F.when(failed, F.struct("started_at", "run_id")))
+    ended = F.max(F.when(~failed, F.coalesce("ended_at", "started_at")))
+    grouped = placed.groupBy(*task, (F.col("earlier") + F.col("before")).alias("successes")).agg(
+        first.alias("first"), F.count_if(failed).alias("failed_runs"), ended.alias("recovered_at"))
+    return grouped.where("failed_runs > 0").select(
+        *task, F.col("first.run_id").alias("first_run_id"), F.col("first.started_at").alias("opened_at"), "recovered_at", "failed_runs")

@@ -370,3 +370,27 @@ CATEGORY_QUARTER_SHARE_SQL = _money(CATEGORY_QUARTER_SHARE_SQL)
 WEEKDAY_REVENUE_PROFILE_SQL = _money(WEEKDAY_REVENUE_PROFILE_SQL)
 HOLIDAY_REVENUE_COMPARISON_SQL = _money(HOLIDAY_REVENUE_COMPARISON_SQL)
 CUSTOMER_COHORT_REVENUE_SQL = _money(CUSTOMER_COHORT_REVENUE_SQL)
+
+
+# Per landed file: where its lines and its money get lost. Customers and products are never missing in the star.
+FEED_TO_STAR_SQL = STAGING + f""",
+staged AS (
+  SELECT _file_name, sales, {_decimal("sales")} AS amount,
+    od NOT BETWEEN DATE '2023-01-01' AND DATE '2025-12-31'
+      OR {_title("coalesce(region, 'Unknown')")} NOT IN (SELECT region_name FROM region_territories) AS orphan
+  FROM dated WHERE trim(order_id, ' ') <> '' AND od IS NOT NULL
+),
+reached AS (
+  SELECT _file_name, count(*) AS staged_rows, count(*) FILTER (sales IS NOT NULL AND amount IS NULL) AS zeroed_rows,
+    coalesce(sum(round(amount, 2)), 0) AS staged_sales, count(*) FILTER (orphan) AS orphan_rows,
+    coalesce(sum(round(amount, 2)) FILTER (orphan), 0) AS orphan_sales
+  FROM staged GROUP BY _file_name
+)
+SELECT l._file_name AS file_name, l.landed_rows, l.landed_rows - coalesce(r.kept, 0) AS rejected_rows,
+  coalesce(r.kept, 0) - coalesce(staged_rows, 0) AS dropped_rows, coalesce(staged_rows, 0) AS staged_rows,
+  coalesce(zeroed_rows, 0) AS zeroed_rows, CAST(coalesce(staged_sales, 0) AS DECIMAL(28,2)) AS staged_sales,
+  coalesce(orphan_rows, 0) AS orphan_rows, CAST(coalesce(orphan_sales, 0) AS DECIMAL(28,2)) AS orphan_sales
+FROM (SELECT _file_name, count(*) AS landed_rows FROM raw0 GROUP BY _file_name) l
+LEFT JOIN (SELECT _file_name, count(*) AS kept FROM raw GROUP BY _file_name) r USING (_file_name)
+LEFT JOIN reached USING (_file_name)
+"""

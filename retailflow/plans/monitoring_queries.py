@@ -61,3 +61,8 @@ def check_log_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_failure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_failure_trend(read_table(spark, data_dir, "check_history"))
+
+
+def pipeline_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each pipeline task was down: from its first failed run to the next success."""
+    return runs.incidents(read_table(spark, data_dir, "pipeline_runs"))

@@ -70,3 +70,15 @@ FROM check_history
 WHERE CAST(run_timestamp AS DATE) = (SELECT CAST(max(run_timestamp) AS DATE) FROM check_history)
 GROUP BY status
 """
+
+PIPELINE_INCIDENTS_SQL = """
+WITH placed AS (
+  SELECT *, count(*) FILTER (status = 'SUCCEEDED') OVER (
+    PARTITION BY pipeline_name, task_name ORDER BY started_at, run_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS successes
+  FROM pipeline_runs
+)
+SELECT pipeline_name, task_name, arg_min(run_id, (started_at, run_id)) FILTER (status = 'FAILED') AS first_run_id,
+  min(started_at) FILTER (status = 'FAILED') AS opened_at,
+  max(coalesce(ended_at, started_at)) FILTER (status = 'SUCCEEDED') AS recovered_at, count(*) FILTER (status = 'FAILED') AS failed_runs
+FROM placed GROUP BY pipeline_name, task_name, successes HAVING count(*) FILTER (status = 'FAILED') > 0
+"""

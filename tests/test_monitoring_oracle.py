@@ -18,6 +18,7 @@ CASES = [
     ("check_log_listing", mq.check_log_listing, S.CHECK_LOG_LISTING_SQL),
     ("check_failure_trend", mq.check_failure_trend, S.CHECK_FAILURE_TREND_SQL),
     ("dq_dashboard", mq.dq_dashboard, S.DQ_DASHBOARD_SQL),
+    ("pipeline_incidents", mq.pipeline_incidents, S.PIPELINE_INCIDENTS_SQL),
 ]
 
 
