@@ -19,10 +19,11 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.storage import materialize
 from .bpe_merge import MergeTable
 from .frames import named, packed, row_schema, unpacked
 from .pretokens import numbered_pieces, text_slices
-from .shipping import ship, shipped
+from .shipping import least_frequent_shipped, ship, shipped
 from .word_lexicon import Lexicon, compile_lexicon
 
 # The split pattern of the vocabulary; white space separates words and is dropped.
@@ -38,10 +39,11 @@ def normalise(text: str) -> str:
 
 
 def frequent_words(documents: DataFrame, text: str = "text", most: int = LEXICON_WORDS) -> list[bytes]:
-    """The corpus's most frequent words in UTF-8, at most ``most`` of them; ties go by the alphabet."""
+    """The corpus's most frequent words in UTF-8, at most ``most`` of them; words equally frequent are all in or all out."""
     words = documents.select(F.explode(F.split(F.lower(named(text)), r"[^\p{L}]+")).alias("word"))
-    counted = words.where(F.length("word").between(1, LONGEST_WORD)).groupBy("word").agg(F.count("*").alias("n"))
-    return [r["word"].encode("utf-8") for r in counted.orderBy(F.desc("n"), "word").limit(most).collect()]
+    counted = materialize(words.where(F.length("word").between(1, LONGEST_WORD)).groupBy("word").agg(F.count("*").alias("n")))
+    frequent = counted.where(F.col("n") >= least_frequent_shipped(counted, "n", most))
+    return [r["word"].encode("utf-8") for r in frequent.select("word").collect()]
 
 
 def encode(texts: list[str], table: MergeTable, lexicon: Lexicon) -> list[np.ndarray]:

@@ -5,147 +5,191 @@ the texts they were counted on. A document's score is the mean over its words of
 minus the background model's; the lower, the more the document is like the target.
 
 Words and pairs are counted over all texts. Both models know those that the target has at least five
-times, so that it doesn't merely remember its own texts, and of these the most frequent, up to a fixed
-size that every executor can map into memory. Rarer words share one entry, rarer pairs fall back on
+times, so that it doesn't merely remember its own texts. Rarer words share one entry, rarer pairs fall back on
 the probability of their second word.
 
+A word's loss is a sum of three terms: one for the word, one for the word before it and one for the pair. So the
+models are one table of terms that grows with the corpus, and a document's loss is the sum of what is found there.
+The most frequent terms, up to a fixed size, are mapped into every executor's memory. If there are more, the keys that
+a document has left are joined with the rest of the table.
+
 Defined results: a null text, or one without words, has no words and null losses; without target texts
 no word is known and all texts get one score; repeated rows are scored alike.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.facts import lookup_join
+from ..sources.storage import materialize
 from .frames import named, packed, row_schema, unpacked
-from .shipping import ship, shipped
+from .shipping import least_frequent_shipped, ship, shipped
 from .word_arrays import ALNUM_WORD, Words, word_slices
 
-VOCABULARY = 1 << 15
-PAIRS = 1 << 21
 LEAST_IN_TARGET = 5
 #: Imagined occurrences of the smoother distribution that are mixed into a word's own counts.
 SMOOTHING = 50.0
+#: Terms that every executor holds, 24 bytes each.
+SHIPPED_TERMS = 1 << 21
+#: So many ids of good documents are sent to all tasks, so that texts stay where they are.
+BROADCAST_IDS = 1_000_000
 _BATCH_PAIRS = 1 << 22
 
+# Stand-ins for a word in a pair: before a text's first word, and for the terms of single words.
+START, ANY_BEFORE, ANY_AFTER = (np.uint64(0x9E3779B97F4A7C15 + i) for i in range(3))
+
+
+def _signed(value: np.uint64) -> int:
+    return int(value.astype(np.int64))
+
+
+def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return ((before << np.uint64(1)) | (before >> np.uint64(63))) ^ word
+
+
+def _pair_key(before: Column, word: Column) -> Column:
+    """The same as ``_pair_keys``."""
+    return F.shiftleft(before, 1).bitwiseOR(F.shiftrightunsigned(before, 63)).bitwiseXOR(word)
+
+
+def _before(words: Words) -> np.ndarray:
+    """The word before each word of its text."""
+    before = np.concatenate([words.hash[:1], words.hash[:-1]])
+    before[words.first[:-1][np.diff(words.first) > 0]] = START
+    return before
 
-def _counted(texts: DataFrame, keys_of, label: int) -> DataFrame:
-    """(``key``, ``n``, ``target``) summed over batches; ``keys_of`` gives the keys of a slice of words."""
+
+def _counted(texts: DataFrame, label: int) -> DataFrame:
+    """(``before``, ``word``, ``n``, ``target``): pairs of neighbouring words, summed over batches."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def summed() -> pa.RecordBatch:
-            keys, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n), pa.array(n * label)], ["key", "n", "target"])
+            before, word = (np.concatenate(side) for side in zip(*held))
+            _, at, n = np.unique(_pair_keys(before, word), return_index=True, return_counts=True)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(before[at].view(np.int64)), pa.array(word[at].view(np.int64)), pa.array(n * (1 - label)), pa.array(n * label)],
+                ["before", "word", "n", "target"])
 
         for batch in batches:
             for words in word_slices(batch.column(0), ALNUM_WORD, lower=True):
-                held.append(keys_of(words))
-                size += len(held[-1])
+                held.append((_before(words), words.hash))
+                size += len(words.hash)
                 if size >= _BATCH_PAIRS:
                     yield summed()
                     held, size = [], 0
         if held:
             yield summed()
 
-    return texts.select("text").mapInArrow(counted, "key bigint, n bigint, target bigint")
-
-
-def _numbers(words: Words, vocabulary: np.ndarray) -> np.ndarray:
-    """Each word's place in the vocabulary (ascending hashes), or its length for a rarer word."""
-    hashes = words.hash.view(np.int64)
-    if not len(vocabulary):
-        return np.zeros(len(hashes), np.int64)
-    at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-    return np.where(vocabulary[at] == hashes, at, len(vocabulary))
-
-
-def _pairs(words: Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each word its number, and the pair with the word before it; a text's first word follows a start mark."""
-    number = _numbers(words, vocabulary)
-    before = np.r_[0, number[:-1]][: len(number)]
-    before[words.first[:-1][np.diff(words.first) > 0]] = len(vocabulary) + 1
-    return number, before * (len(vocabulary) + 2) + number
+    return texts.select("text").mapInArrow(counted, "before bigint, word bigint, n bigint, target bigint")
 
 
-def _totals(background: DataFrame, target: DataFrame, keys_of, most: int, least: int = LEAST_IN_TARGET) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The most frequent keys in ascending order, with their counts in all texts and in the target's."""
-    everything = _counted(background, keys_of, 0).union(_counted(target, keys_of, 1).select("key", F.lit(0).cast("bigint"), "target"))
-    sums = everything.groupBy("key").agg(F.sum("n").alias("n"), F.sum("target").alias("target"))
-    top = sums.where(F.col("target") >= least).orderBy(F.desc("n"), "key").limit(most).toArrow()
-    keys, n, own = (top.column(c).to_numpy() for c in ("key", "n", "target"))
+@dataclass
+class Models:
+    """Terms of both models. ``unknown`` is a rare word's loss under either; ``rest`` has the terms not shipped."""
+
+    shipped: str
+    rest: DataFrame | None
+    unknown: tuple[float, float]
+
+
+def train_models(background: DataFrame, target: DataFrame, least: int = LEAST_IN_TARGET, most_shipped: int = SHIPPED_TERMS) -> Models:
+    """Both models; each table has a column ``text``."""
+    sums = [F.sum("target").alias("target"), F.sum("n").alias("n")]
+    pairs = materialize(_counted(background, 0).union(_counted(target, 1)).groupBy("before", "word").agg(*sums))
+    words = materialize(pairs.groupBy("word").agg(*sums))
+    known = F.col("target") >= least
+    total = words.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("target", "n")), F.count_if(known).alias("known"),
+                      *(F.coalesce(F.sum(F.when(known, F.col(c))), F.lit(0)).alias(f"known_{c}") for c in ("target", "n"))).first()
+    # One imagined occurrence of every known word and of the shared entry for all others.
+    size = {c: total[c] + total["known"] + 1 for c in ("target", "n")}
+    unknown = {c: -math.log((total[c] - total[f"known_{c}"] + 1) / size[c]) for c in size}
+    chance = {c: (F.col(f"{c}_of_word") + 1) / F.lit(float(size[c])) for c in size}
+
+    words = words.where(known).select("word", *(F.col(c).alias(f"{c}_of_word") for c in size))
+    pairs = pairs.where(known)
+    of_word = words.select(_pair_key(F.lit(_signed(ANY_BEFORE)), F.col("word")).alias("key"), F.col("n_of_word").alias("count"),
+                           *((-F.log(chance[c]) - unknown[c]).alias(c) for c in size))
+    of_before = pairs.groupBy("before").agg(*sums).select(
+        _pair_key(F.col("before"), F.lit(_signed(ANY_AFTER))).alias("key"), F.col("n").alias("count"),
+        *_terms(size, lambda c: F.log((F.col(c) + SMOOTHING) / SMOOTHING)))
+    of_pair = pairs.join(words, "word").select(
+        _pair_key(F.col("before"), F.col("word")).alias("key"), F.col("n").alias("count"),
+        *_terms(size, lambda c: -F.log(1 + F.col(c) / (SMOOTHING * chance[c]))))
+    terms = materialize(of_word.union(of_before).union(of_pair))
+
+    frequent = F.col("count") >= least_frequent_shipped(terms, "count", most_shipped)
+    table = terms.where(frequent).select("key", *size).toArrow()
+    keys = table.column("key").to_numpy()
     order = np.argsort(keys)
-    return keys[order], n[order], own[order]
+    rows = np.stack([keys[order], *(table.column(c).to_numpy()[order].view(np.int64) for c in size)])
+    rest = terms.where(~frequent)
+    return Models(ship(background.sparkSession, rows), None if rest.isEmpty() else rest, tuple(unknown.values()))
 
 
-def train_models(background: DataFrame, target: DataFrame) -> np.ndarray:
-    """Both models in one array; each table has a column ``text``."""
-    vocabulary, _, _ = _totals(background, target, lambda words: words.hash.view(np.int64), VOCABULARY)
-    name = ship(background.sparkSession, vocabulary)
-    size = len(vocabulary) + 2
-    words, n, own = _totals(background, target, lambda w: _pairs(w, shipped(name))[0], size, least=0)
-    single = np.ones((2, size))
-    single[:, words] += np.stack([own, n])
-    pairs, n, own = _totals(background, target, lambda w: _pairs(w, shipped(name))[1], PAIRS)
-    parts = [vocabulary, single.ravel().astype(np.int64), pairs, own, n]
-    return np.concatenate([[len(p) for p in parts], *parts]).astype(np.int64)
+def _terms(names, term) -> list[Column]:
+    return [term(c).alias(c) for c in names]
 
 
-class Models:
-    """Losses of the target and the background model."""
-
-    def __init__(self, whole: np.ndarray):
-        ends = 5 + np.cumsum(whole[:5])
-        self.vocabulary, single, self.pairs, own, n = (whole[end - size: end] for end, size in zip(ends, whole[:5]))
-        self.single = single.reshape(2, -1) / single.reshape(2, -1).sum(axis=1, keepdims=True)
-        self.of_pair = own, n
-        first = self.pairs // (len(self.vocabulary) + 2)
-        self.of_first = [np.bincount(first, counts, len(self.vocabulary) + 2) for counts in self.of_pair]
-
-    def losses(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's loss in nats under either model."""
-        number, pair = _pairs(words, self.vocabulary)
-        before = pair // (len(self.vocabulary) + 2)
-        at = np.minimum(np.searchsorted(self.pairs, pair), max(len(self.pairs) - 1, 0))
-        known = self.pairs[at] == pair if len(self.pairs) else np.zeros(len(pair), bool)
-        result = []
-        for model in range(2):
-            seen = np.where(known, self.of_pair[model][at], 0) if len(self.pairs) else 0
-            chance = (seen + SMOOTHING * self.single[model][number]) / (self.of_first[model][before] + SMOOTHING)
-            result.append(-np.log(np.minimum(chance, 1.0)))
-        return result[0], result[1]
-
-
-def score_documents(documents: DataFrame, models: np.ndarray, text: str = "text") -> DataFrame:
+def score_documents(documents: DataFrame, models: Models, text: str = "text") -> DataFrame:
     """The documents with ``n_words``, ``target_loss``, ``background_loss`` and their difference ``score``.
 
     Columns of the four names are replaced.
     """
-    name = ship(documents.sparkSession, models)
+    name, unknown, partial = models.shipped, models.unknown, models.rest is not None
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = Models(shipped(name))
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = shipped(name)
+        known, terms = table[0], table[1:].view(np.float64)
         for batch in batches:
             for words in word_slices(batch.column("text"), ALNUM_WORD, lower=True):
-                n = np.diff(words.first)
-                means = [np.bincount(words.text, loss, words.texts) / np.maximum(n, 1) for loss in models.losses(words)]
-                empty = n == 0
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("row").slice(words.row, words.texts), pa.array(n),
-                     *(pa.array(m, mask=empty) for m in (*means, means[0] - means[1]))],
-                    ["row", "n_words", "target_loss", "background_loss", "score"])
+                n, before = np.diff(words.first), _before(words)
+                sums, left = [n * loss for loss in unknown], []
+                for keys in (_pair_keys(ANY_BEFORE, words.hash), _pair_keys(before, ANY_AFTER), _pair_keys(before, words.hash)):
+                    keys = keys.view(np.int64)
+                    at = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
+                    found = known[at] == keys if len(known) else np.zeros(len(keys), bool)
+                    for model in range(2):
+                        sums[model] = sums[model] + np.bincount(words.text[found], terms[model][at[found]], words.texts)
+                    if partial:
+                        left.append((words.text[~found], keys[~found]))
+                columns = [batch.column("row").slice(words.row, words.texts), pa.array(n), *(pa.array(s) for s in sums)]
+                if partial:
+                    of, keys = (np.concatenate(side) for side in zip(*left))
+                    order = np.argsort(of, kind="stable")
+                    bounds = np.searchsorted(of[order], np.arange(words.texts + 1)).astype(np.int32)
+                    columns.append(pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys[order])))
+                yield pa.RecordBatch.from_arrays(columns, ["row", "n_words", "target", "background", "left"][: len(columns)])
 
     work = packed(documents, text=text)
-    schema = row_schema(work, "n_words bigint, target_loss double, background_loss double, score double")
-    return unpacked(work.mapInArrow(scored, schema), "n_words", "target_loss", "background_loss", "score")
+    schema = row_schema(work, "n_words bigint, target double, background double" + (", left array<bigint>" if partial else ""))
+    sums = work.mapInArrow(summed, schema)
+    if partial:
+        sums = _with_rest(sums, models.rest)
+    losses = [F.when(F.col("n_words") > 0, F.col(c) / F.col("n_words")) for c in ("target", "background")]
+    sums = sums.select("row", "n_words", losses[0].alias("target_loss"), losses[1].alias("background_loss"), (losses[0] - losses[1]).alias("score"))
+    return unpacked(sums, "n_words", "target_loss", "background_loss", "score")
+
+
+def _with_rest(sums: DataFrame, rest: DataFrame) -> DataFrame:
+    """Add the terms of the keys that were left, each counted once per document before it moves."""
+    sums = materialize(sums.withColumn("at", F.monotonically_increasing_id()))
+    keys = sums.select("at", F.explode("left").alias("key")).groupBy("at", "key").agg(F.count("*").alias("times"))
+    more = keys.join(rest, "key").groupBy("at").agg(F.sum(F.col("times") * F.col("target")).alias("more_target"),
+                                                    F.sum(F.col("times") * F.col("n")).alias("more_background"))
+    added = {c: F.col(c) + F.coalesce(f"more_{c}", F.lit(0.0)) for c in ("target", "background")}
+    return sums.join(more, "at", "left").withColumns(added)
 
 
 def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents labelled as of good quality and not toxic."""
     good = labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select(named("doc_id")).distinct()
-    return documents.join(good, "doc_id", "left_semi")
+    return lookup_join(documents, good, "doc_id", "left_semi", BROADCAST_IDS)

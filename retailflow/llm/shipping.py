@@ -8,7 +8,8 @@ from functools import lru_cache
 
 import numpy as np
 from pyspark import SparkFiles
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def ship(spark: SparkSession, table: np.ndarray) -> str:
@@ -24,3 +25,20 @@ def ship(spark: SparkSession, table: np.ndarray) -> str:
 def shipped(name: str) -> np.ndarray:
     """The array of this name, page by page from the executor's disk."""
     return np.load(SparkFiles.get(name), mmap_mode="r")
+
+
+def least_frequent_shipped(table: DataFrame, count: str, most: int) -> int:
+    """The count from which on the table has at most ``most`` rows.
+
+    Rows are counted by the size of their counts, in steps of about an eighth, so only a few hundred sums are collected
+    and no task gathers the most frequent rows of all others.
+    """
+    step = F.floor(F.log2(F.greatest(F.col(count), F.lit(1))) * 6)
+    steps = table.groupBy(step.alias("step")).agg(F.count("*").alias("rows"), F.min(count).alias("least")).orderBy(F.desc("step")).collect()
+    least, rows = 1 << 62, 0
+    for s in steps:
+        rows += s["rows"]
+        if rows > most:
+            break
+        least = s["least"]
+    return least
