@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from ..operators.facts import lookup_join
 from ..sources.storage import materialize
 from .frames import named, packed, row_schema, unpacked
+from .key_sketch import may_be_frequent, ship_frequent_cells
 from .shipping import least_frequent_shipped, ship, shipped
 from .word_arrays import ALNUM_WORD, Words, word_slices
 
@@ -41,7 +42,8 @@ SMOOTHING = 50.0
 SHIPPED_TERMS = 1 << 21
 #: So many ids of good documents are sent to all tasks, so that texts stay where they are.
 BROADCAST_IDS = 1_000_000
-_BATCH_PAIRS = 1 << 22
+#: Pairs that a task holds before it sums them.
+_HELD_PAIRS = 1 << 21
 
 # Stand-ins for a word in a pair: before a text's first word, and for the terms of single words.
 START, ANY_BEFORE, ANY_AFTER = (np.uint64(0x9E3779B97F4A7C15 + i) for i in range(3))
@@ -67,29 +69,40 @@ def _before(words: Words) -> np.ndarray:
     return before
 
 
-def _counted(texts: DataFrame, label: int) -> DataFrame:
-    """(``before``, ``word``, ``n``, ``target``): pairs of neighbouring words, summed over batches."""
+def _pairs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """First and second word of all pairs in a batch of texts; each word also follows ``ANY_BEFORE``."""
+    for words in word_slices(batch.column(0), ALNUM_WORD, lower=True):
+        yield np.concatenate([np.full(len(words.hash), ANY_BEFORE), _before(words)]), np.concatenate([words.hash, words.hash])
+
+
+def _counted(texts: DataFrame, frequent: str) -> DataFrame:
+    """(``before``, ``word``, ``n``): the pairs whose bit is set in ``frequent``, and all words together as one pair of stand-ins."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        bits, held, size, total = shipped(frequent), [], 0, 0
 
         def summed() -> pa.RecordBatch:
             before, word = (np.concatenate(side) for side in zip(*held))
             _, at, n = np.unique(_pair_keys(before, word), return_index=True, return_counts=True)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(before[at].view(np.int64)), pa.array(word[at].view(np.int64)), pa.array(n * (1 - label)), pa.array(n * label)],
-                ["before", "word", "n", "target"])
+            return rows(before[at], word[at], n)
+
+        def rows(before: np.ndarray, word: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(before.view(np.int64)), pa.array(word.view(np.int64)), pa.array(n)], ["before", "word", "n"])
 
         for batch in batches:
-            for words in word_slices(batch.column(0), ALNUM_WORD, lower=True):
-                held.append((_before(words), words.hash))
-                size += len(words.hash)
-                if size >= _BATCH_PAIRS:
+            for before, word in _pairs(batch):
+                total += len(word) // 2
+                often = may_be_frequent(_pair_keys(before, word), bits)
+                held.append((before[often], word[often]))
+                size += len(held[-1][0])
+                if size >= _HELD_PAIRS:
                     yield summed()
                     held, size = [], 0
         if held:
             yield summed()
+        yield rows(np.array([ANY_BEFORE]), np.array([ANY_AFTER]), np.array([total]))
 
-    return texts.select("text").mapInArrow(counted, "before bigint, word bigint, n bigint, target bigint")
+    pairs = texts.select("text").mapInArrow(counted, "before bigint, word bigint, n bigint")
+    return pairs.groupBy("before", "word").agg(F.sum("n").alias("n"))
 
 
 @dataclass
@@ -101,29 +114,46 @@ class Models:
     unknown: tuple[float, float]
 
 
+def _total(counts: DataFrame) -> int:
+    """All words that were counted, those without a row of their own included."""
+    return counts.where(F.col("word") == _signed(ANY_AFTER)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+
+
 def train_models(background: DataFrame, target: DataFrame, least: int = LEAST_IN_TARGET, most_shipped: int = SHIPPED_TERMS) -> Models:
     """Both models; each table has a column ``text``."""
-    sums = [F.sum("target").alias("target"), F.sum("n").alias("n")]
-    pairs = materialize(_counted(background, 0).union(_counted(target, 1)).groupBy("before", "word").agg(*sums))
-    words = materialize(pairs.groupBy("word").agg(*sums))
-    known = F.col("target") >= least
-    total = words.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("target", "n")), F.count_if(known).alias("known"),
-                      *(F.coalesce(F.sum(F.when(known, F.col(c))), F.lit(0)).alias(f"known_{c}") for c in ("target", "n"))).first()
+    def keys_of_texts(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        return (_pair_keys(*pair) for pair in _pairs(batch))
+
+    def keys_of_pairs(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        yield _pair_keys(*(batch.column(c).to_numpy().view(np.uint64) for c in ("before", "word")))
+
+    # Most pairs are rare and never leave their tasks, first those of the target, then those of all texts.
+    size = target.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    often = ship_frequent_cells(target.select("text"), keys_of_texts, least, size // 32)
+    own = materialize(_counted(target, often))
+    known = own.where(F.col("n") >= least).select("before", "word", F.col("n").alias("target"))
+    everywhere = ship_frequent_cells(known.select("before", "word"), keys_of_pairs, 1, known.count())
+    counts = _counted(background, everywhere)
+    total = F.col("word") == _signed(ANY_AFTER)
+    counts = materialize(counts.join(known.where(~total), ["before", "word"], "left").where(F.col("target").isNotNull() | total))
+    words = counts.where((F.col("before") == _signed(ANY_BEFORE)) & ~total)
+    pairs = counts.where(F.col("before") != _signed(ANY_BEFORE))
+    of_known = words.agg(F.count("*").alias("words"), *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("target", "n"))).first()
+    all_words = {"target": _total(own), "n": _total(counts)}
     # One imagined occurrence of every known word and of the shared entry for all others.
-    size = {c: total[c] + total["known"] + 1 for c in ("target", "n")}
-    unknown = {c: -math.log((total[c] - total[f"known_{c}"] + 1) / size[c]) for c in size}
+    size = {c: all_words[c] + of_known["words"] + 1 for c in all_words}
+    unknown = {c: -math.log((all_words[c] - of_known[c] + 1) / size[c]) for c in size}
     chance = {c: (F.col(f"{c}_of_word") + 1) / F.lit(float(size[c])) for c in size}
 
-    words = words.where(known).select("word", *(F.col(c).alias(f"{c}_of_word") for c in size))
-    pairs = pairs.where(known)
+    words = words.select("word", *(F.col(c).alias(f"{c}_of_word") for c in size))
     of_word = words.select(_pair_key(F.lit(_signed(ANY_BEFORE)), F.col("word")).alias("key"), F.col("n_of_word").alias("count"),
                            *((-F.log(chance[c]) - unknown[c]).alias(c) for c in size))
-    of_before = pairs.groupBy("before").agg(*sums).select(
+    of_before = pairs.groupBy("before").agg(*(F.sum(c).alias(c) for c in size)).select(
         _pair_key(F.col("before"), F.lit(_signed(ANY_AFTER))).alias("key"), F.col("n").alias("count"),
-        *_terms(size, lambda c: F.log((F.col(c) + SMOOTHING) / SMOOTHING)))
+        *(F.log((F.col(c) + SMOOTHING) / SMOOTHING).alias(c) for c in size))
     of_pair = pairs.join(words, "word").select(
         _pair_key(F.col("before"), F.col("word")).alias("key"), F.col("n").alias("count"),
-        *_terms(size, lambda c: -F.log(1 + F.col(c) / (SMOOTHING * chance[c]))))
+        *((-F.log(1 + F.col(c) / (SMOOTHING * chance[c]))).alias(c) for c in size))
     terms = materialize(of_word.union(of_before).union(of_pair))
 
     frequent = F.col("count") >= least_frequent_shipped(terms, "count", most_shipped)
@@ -135,10 +165,6 @@ def train_models(background: DataFrame, target: DataFrame, least: int = LEAST_IN
     return Models(ship(background.sparkSession, rows), None if rest.isEmpty() else rest, tuple(unknown.values()))
 
 
-def _terms(names, term) -> list[Column]:
-    return [term(c).alias(c) for c in names]
-
-
 def score_documents(documents: DataFrame, models: Models, text: str = "text") -> DataFrame:
     """The documents with ``n_words``, ``target_loss``, ``background_loss`` and their difference ``score``.
 
