@@ -71,5 +71,5 @@ def ship_frequent_cells(table: DataFrame, keys_of: Callable[[pa.RecordBatch], It
 
 def may_be_frequent(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
     """Whether each key's bit is set in the shipped bits."""
-    cell = _cells(keys, 8 * len(bits))
+    cell = _cells(np.ascontiguousarray(keys), 8 * len(bits))
     return (bits[cell >> 3] >> (cell & 7).astype(np.uint8)) & 1 == 1

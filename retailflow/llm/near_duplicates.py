@@ -5,7 +5,8 @@ A table key joins one value of the left with one of the right collection, so 81
 functions instead of 324. Two sets with a similarity of 0.8 meet in some table but for about one pair
 in 5,000, more similar ones almost always.
 
-Documents with the same set form one class and are compared once. In each table one class of a key
+Documents with the same set form one class and are compared once. A sketch of all table keys tells which ones can have
+several classes; only these are moved. In each table one class of a key
 stands for the others, so a key with many classes gives one pair for each of them. That is done twice:
 first the same few classes are chosen wherever possible, which gathers large groups cheaply; then each key
 chooses by itself, and only pairs that would still join two groups are compared. Keys that hold several
@@ -28,8 +29,9 @@ from pyspark.sql import functions as F
 from ..sources.storage import materialize
 from .components import connected_components
 from .frames import named
+from .key_sketch import may_be_frequent, ship_frequent_cells
 from .shipping import ship, shipped
-from .word_arrays import SPACED_WORD, Words, word_slices
+from .word_arrays import SPACED_WORD, Words, mix, word_slices
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
@@ -87,12 +89,34 @@ def _profiles(texts: DataFrame, size: int) -> DataFrame:
         profiled, "id bigint, text_hash bigint, n_shingles bigint, set bigint, sides array<bigint>")
 
 
-def _table_keys(classes: DataFrame) -> DataFrame:
-    """(``set``, ``group``, ``n_shingles``, ``key``) of each set in each table."""
-    table = F.explode(F.sequence(F.lit(0), F.lit(COLLECTION ** 2 - 1))).alias("table")
-    return classes.select("set", "group", "n_shingles", "sides", table).select("set", "group", "n_shingles", F.xxhash64(
-        "table", F.get("sides", F.floor(F.col("table") / COLLECTION).cast("int")),
-        F.get("sides", COLLECTION + F.col("table") % COLLECTION)).alias("key"))
+def _keys_of(sides: pa.ListArray) -> np.ndarray:
+    """The keys of each set in all tables, one row for each set."""
+    sides = sides.flatten().to_numpy().view(np.uint64).reshape(-1, 2, COLLECTION)
+    left, right = sides[:, 0, :, None] * _FACTORS[0], sides[:, 1, None, :] * _FACTORS[1]
+    table = np.arange(COLLECTION ** 2, dtype=np.uint64).reshape(COLLECTION, COLLECTION)
+    return mix(mix(left + right) + table).reshape(-1, COLLECTION ** 2)
+
+
+def _ship_shared_keys(classes: DataFrame) -> str:
+    """Bits that are set for every table key of several sets; most keys have one set only and need no further look."""
+    def keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        yield _keys_of(batch.column(0)).ravel()
+
+    return ship_frequent_cells(classes.select("sides"), keys, 2, classes.count() * COLLECTION ** 2)
+
+
+def _table_keys(classes: DataFrame, shared: str) -> DataFrame:
+    """(``set``, ``group``, ``n_shingles``, ``key``) of each set in each table where its key may have other sets."""
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = shipped(shared)
+        for batch in batches:
+            keys = _keys_of(batch.column("sides"))
+            row, table = np.nonzero(may_be_frequent(keys, bits))
+            rows = pa.array(row)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(rows) for c in ("set", "group", "n_shingles")),
+                                              pa.array(keys[row, table].view(np.int64))], ["set", "group", "n_shingles", "key"])
+
+    return classes.select("set", "group", "n_shingles", "sides").mapInArrow(keyed, "set bigint, group bigint, n_shingles bigint, key bigint")
 
 
 def _grouped(sets: DataFrame, groups: DataFrame) -> DataFrame:
@@ -104,7 +128,7 @@ def _grouped(sets: DataFrame, groups: DataFrame) -> DataFrame:
 def _contested(keys: DataFrame, sets: int) -> DataFrame:
     """The rows of keys that hold several groups and at least so many sets."""
     held = keys.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"))
-    # Spark takes the exploded keys for as small as the sets' file and would broadcast them.
+    # Spark takes the keys for smaller than they are and would broadcast them.
     return keys.hint("merge").join(held.where((F.col("low") != F.col("high")) & (F.col("n") >= sets)).select("key"), "key", "left_semi")
 
 
@@ -206,10 +230,12 @@ def _verified(candidates: DataFrame, classes: DataFrame, texts: DataFrame, size:
 def _groups(texts: DataFrame, size: int, percent: int) -> DataFrame:
     """(``id``, ``text_hash``, ``n_shingles``, ``set``, ``group``) of each row; the group is null for an empty set."""
     profiles = materialize(_profiles(texts, size))
-    classes = profiles.where("n_shingles > 0").groupBy("set").agg(
-        F.min(F.struct("id", "text_hash")).alias("of"), F.first("n_shingles").alias("n_shingles"), F.first("sides").alias("sides"))
-    links = _verified(_candidates(_table_keys(classes.withColumn("group", F.col("set"))), percent, F.xxhash64("set")), classes, texts, size, percent)
-    keys = materialize(_contested(_table_keys(_grouped(classes, connected_components(links))), 2))
+    classes = materialize(profiles.where("n_shingles > 0").groupBy("set").agg(
+        F.min(F.struct("id", "text_hash")).alias("of"), F.first("n_shingles").alias("n_shingles"), F.first("sides").alias("sides")))
+    shared = _ship_shared_keys(classes)
+    keys = materialize(_table_keys(classes.withColumn("group", F.col("set")), shared))
+    links = _verified(_candidates(keys, percent, F.xxhash64("set")), classes, texts, size, percent)
+    keys = materialize(_contested(_grouped(keys, connected_components(links)), 2))
     links = links.union(_verified(_candidates(keys, percent, F.xxhash64("key", "set")), classes, texts, size, percent))
     groups = connected_components(links)
     # Of two sets, one stood for the other.
