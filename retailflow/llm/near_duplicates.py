@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.facts import lookup_join
 from ..sources.storage import materialize
 from .components import connected_components
 from .frames import named
@@ -40,6 +41,8 @@ COLLECTION = 9
 JOINED = 2
 #: Shingles are counted by the first bits of their hashes, to tell rare ones from common ones.
 COUNTED_BITS = 20
+#: So many sets are looked for in the scan of the texts; for more, texts move to their ids.
+BROADCAST_SETS = 1_000_000
 _LAST_ID = (1 << 63) - 1
 # Odd multipliers, one for each MinHash function.
 _FACTORS = np.random.default_rng(20).integers(1, 1 << 63, 2 * COLLECTION * JOINED, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -147,8 +150,9 @@ def _candidates(keys: DataFrame, percent: int, order: Column) -> DataFrame:
 
 def _texts_of(sets: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
     """(``set``, ``text``) with one text for each of the sets."""
-    wanted = classes.select("set", "of.*").join(sets, "set", "left_semi")
-    return materialize(texts.join(wanted, ["id", "text_hash"]).groupBy("set").agg(F.first("text").alias("text")))
+    wanted = materialize(classes.select("set", "of.*").join(sets, "set", "left_semi"))
+    found = lookup_join(texts, wanted, ["id", "text_hash"], "inner", BROADCAST_SETS)
+    return materialize(found.groupBy("set").agg(F.first("text").alias("text")))
 
 
 def _shingle_counts(texts: DataFrame, size: int) -> np.ndarray:
