@@ -40,11 +40,19 @@ def net_changes(staged: DataFrame) -> DataFrame:
     """One change per order id: the highest ``change_seq``, INSERT before DELETE on a tie.
 
     A partial aggregate (``max_by``), so a hot order id is combined before the shuffle;
-    exact repeated change rows pick the same winner and so count once.
+    exact repeated change rows pick the same winner and so count once. ``_rank`` says which change it was.
     """
-    rank = F.struct(F.col("change_seq"), F.when(F.col("cdc_action") == "INSERT", 1).otherwise(0))
+    rank = F.struct("change_seq", F.when(F.col("cdc_action") == "INSERT", 1).otherwise(0).alias("insert"))
     winner = F.max_by(F.struct(F.col("cdc_action").alias("_action"), *[F.col(c) for c in NON_KEY_COLUMNS]), rank)
-    return staged.groupBy("order_id").agg(winner.alias("_w")).select("order_id", "_w.*")
+    return staged.groupBy("order_id").agg(winner.alias("_w"), F.max(rank).alias("_rank")).select("order_id", "_w.*", "_rank")
+
+
+def newer_than_applied(net: DataFrame, applied: DataFrame | None) -> DataFrame:
+    """The net changes of orders to which no later change was applied; ``applied`` has ``order_id`` and ``_rank``."""
+    if applied is None:
+        return net
+    last = applied.join(net.select("order_id"), "order_id", "left_semi").groupBy("order_id").agg(F.max("_rank").alias("_last"))
+    return net.join(last, "order_id", "left").where(F.col("_last").isNull() | (F.col("_rank") > F.col("_last"))).drop("_last")
 
 
 def merge_changes(target: DataFrame, net: DataFrame, update_cols: list[str] | None = None) -> DataFrame:

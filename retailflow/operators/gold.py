@@ -90,31 +90,24 @@ def monthly_region_mart(fact: DataFrame, dates: DataFrame, regions: DataFrame) -
     )
 
 
-def quarantine_rows(silver: DataFrame, now: dt.datetime, added_since: dt.datetime | None = None) -> DataFrame:
+def quarantine_rows(silver: DataFrame, now: dt.datetime, added: str | None = None) -> DataFrame:
     """Copies of silver rows with a NULL order id, and of all but the newest row per order id.
 
     Non-NULL order ids are unique in silver, so only the NULL-id rows can repeat; they
     form one group, numbered with a range-partitioned row number instead of one task.
-    With ``added_since`` only rows written at or after that time are copied (their
-    position still counts every row of the group).
+    ``added`` names a column that marks the rows to copy; without it all are. A row's
+    position always counts every row of the group.
     """
-    body = F.to_json(F.struct(*[F.col(c) for c in SILVER_COLUMNS]), JSON_OPTIONS)
+    columns = [F.col(c) for c in SILVER_COLUMNS]
     nulls = silver.where(F.col("order_id").isNull())
-    missing = nulls.select(F.lit("NOT_NULL_ORDER_ID").alias("rule_name"), "order_id",
-                           F.lit("order_id is null").alias("reason"), body.alias("payload"))
+    marked = F.lit(True) if added is None else F.col(added)
+    missing = nulls.where(marked).select(
+        F.lit("NOT_NULL_ORDER_ID").alias("rule_name"), "order_id", F.lit("order_id is null").alias("reason"),
+        F.to_json(F.struct(*columns), JSON_OPTIONS).alias("payload"))
     order = [F.col("event_ts").desc(), F.col("ingested_at").desc(), F.col("row_hash").asc()]
-    numbered = ordered_row_number(nulls, order, "rn")
-    with_rn = F.to_json(F.struct(*[F.col(c) for c in SILVER_COLUMNS], F.col("rn")), JSON_OPTIONS)
-    dups = numbered.where(F.col("rn") > 1).select(
+    dups = ordered_row_number(nulls, order, "rn").where((F.col("rn") > 1) & marked).select(
         F.lit("DUPLICATE_ORDER").alias("rule_name"), "order_id", F.lit("duplicate order_id in silver").alias("reason"),
-        with_rn.alias("payload"))
-    if added_since is not None:
-        fresh = F.col("ingested_at") >= F.lit(added_since)
-        missing = nulls.where(fresh).select(F.lit("NOT_NULL_ORDER_ID").alias("rule_name"), "order_id",
-                                            F.lit("order_id is null").alias("reason"), body.alias("payload"))
-        dups = numbered.where((F.col("rn") > 1) & fresh).select(
-            F.lit("DUPLICATE_ORDER").alias("rule_name"), "order_id",
-            F.lit("duplicate order_id in silver").alias("reason"), with_rn.alias("payload"))
+        F.to_json(F.struct(*columns, F.col("rn")), JSON_OPTIONS).alias("payload"))
     return missing.unionByName(dups).withColumn("logged_at", F.lit(now).cast("timestamp_ntz"))
 
 

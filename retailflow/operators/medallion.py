@@ -154,16 +154,18 @@ def winner_outcomes(winners: DataFrame, seeds: DataFrame | None = None) -> DataF
 
     def decide(held, version):
         row = version["row"]
+        # Of two rows with one event time the later loaded stays, also when the other's file comes afterwards.
+        older = F.struct(row["event_ts"], row["ingested_at"]) < F.struct(held["event_ts"], held["ingested_at"])
         outcome = (
             F.when(row["batch_pos"] == SEED_POS, "stored")
             .when(F.size(held["outcomes"]) == 0, "inserted")
-            .when(row["event_ts"] < held["event_ts"], "stale")
+            .when(older, "stale")
             .when(row["row_hash"] == held["row_hash"], "unchanged")
             .otherwise("updated")
         )
         replaces = outcome.isin("stored", "inserted", "updated")
         return F.struct(
-            F.when(replaces, row["event_ts"]).otherwise(held["event_ts"]).alias("event_ts"),
+            *(F.when(replaces, row[c]).otherwise(held[c]).alias(c) for c in ("event_ts", "ingested_at")),
             F.when(replaces, row["row_hash"]).otherwise(held["row_hash"]).alias("row_hash"),
             F.array_append(held["outcomes"], outcome).alias("outcomes"),
         )
@@ -172,7 +174,7 @@ def winner_outcomes(winners: DataFrame, seeds: DataFrame | None = None) -> DataF
     version = F.struct("batch_pos", F.struct(*winners.columns).alias("row"))
     keyed = winners.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.array_sort(F.collect_list(version)).alias("versions"))
-    nothing = F.struct(F.lit(None).cast("timestamp_ntz").alias("event_ts"), F.lit(None).cast("string").alias("row_hash"),
+    nothing = F.struct(*(F.lit(None).cast("timestamp_ntz").alias(c) for c in ("event_ts", "ingested_at")), F.lit(None).cast("string").alias("row_hash"),
                        F.array().cast("array<string>").alias("outcomes"))
     keyed = keyed.select("versions", F.aggregate("versions", nothing, decide)["outcomes"].alias("outcomes"))
     folded = keyed.select(F.inline(F.arrays_zip("versions", "outcomes"))).select("versions.row.*", F.col("outcomes").alias("outcome"))

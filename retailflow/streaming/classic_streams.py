@@ -12,6 +12,7 @@ same values. With no new file there is no batch.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,6 +82,25 @@ def fact_table(store: Store, buckets: int = DEFAULT_BUCKETS) -> BucketedTable:
     return BucketedTable(store, "fact_sales", "order_id", buckets)
 
 
+# Every so many batches the positions of all orders are written together, so that a batch reads no more folders.
+COMPACT_EVERY = 64
+
+
+def applied_changes(store: Store, version: int) -> DataFrame | None:
+    """(``order_id``, ``_rank``) of the changes applied before ``version``, deletes included; the greatest rank counts."""
+    first = (version - 1) // COMPACT_EVERY * COMPACT_EVERY
+    parts = [store.read("applied_changes", v) for v in range(first, version) if store.exists("applied_changes", v)]
+    return reduce(DataFrame.unionByName, parts) if parts else None
+
+
+def store_applied(store: Store, net: DataFrame, before: DataFrame | None, version: int) -> None:
+    """Append the batch's own positions, or now and then write those of all orders."""
+    own = net.select("order_id", "_rank")
+    if version % COMPACT_EVERY == 0 and before is not None:
+        own = own.unionByName(before).groupBy("order_id").agg(F.max("_rank").alias("_rank"))
+    store.write(own, "applied_changes", version, read_back=False)
+
+
 def start_change_stream(spark: SparkSession, changes_dir: str, store: Store, checkpoint: str,
                         trigger: dict | None = None, refresh_star: bool = False,
                         buckets: int = DEFAULT_BUCKETS) -> None:
@@ -89,8 +109,9 @@ def start_change_stream(spark: SparkSession, changes_dir: str, store: Store, che
     ``store`` must hold version 0 of the bucketed ``stg_sales`` (and, with ``refresh_star``,
     of ``dim_customer``, ``dim_product``, ``dim_region``, the bucketed ``fact_sales`` and
     ``daily_revenue``). Files are taken one per batch in arrival order, so the two halves
-    of an update, which always land in one file, never split across batches. A batch
-    rewrites only the order-id buckets its changes touch.
+    of an update, which always land in one file, never split across batches. A file may arrive
+    late: an order keeps the last change applied to it, deletes included, and older ones are passed over.
+    A batch rewrites only the order-id buckets its changes touch.
     """
     stream = spark.readStream.schema(CHANGE_SCHEMA).options(**KEEP_ALL_FILES).option("maxFilesPerTrigger", 1).parquet(changes_dir)
     stg_table = staging_table(store, buckets)
@@ -103,13 +124,18 @@ def start_change_stream(spark: SparkSession, changes_dir: str, store: Store, che
         if not stg_table.exists(version):
             merge_batch(batch, batch_id)
         # The position moves on only after everything it stands for is stored.
-        store.write(batch.agg(F.max("change_seq").alias("change_seq")), "cdc_offset", version)
+        position = batch.select("change_seq")
+        if store.exists("cdc_offset", batch_id):
+            position = position.unionByName(store.read("cdc_offset", batch_id))
+        store.write(position.agg(F.max("change_seq").alias("change_seq")), "cdc_offset", version)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         latest = batch.agg(F.max("changed_at")).first()[0]
         now = latest or dt.datetime(1970, 1, 1)
-        net = materialize(cdc.net_changes(cdc.staged_changes(batch, now)))
+        before = applied_changes(store, version)
+        net = materialize(cdc.newer_than_applied(cdc.net_changes(cdc.staged_changes(batch, now)), before))
+        store_applied(store, net, before, version)
         # At most one row per bucket comes back to the driver.
         touched = [r[0] for r in net.select(stg_table.bucket_of().alias("b")).distinct().collect()]
         prev = stg_table.read(batch_id, touched)
