@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from retailflow.llm.common_prefixes import CommonPrefixes
-from retailflow.llm.repeats import collapse_repeats
+from retailflow.llm.repeats import collapse_repeats, find_runs
 
 from .conftest import prose
 
@@ -59,6 +59,14 @@ def test_runs_and_collapsed_texts(spark, repeating):
         assert (found[i]["n_words"], found[i]["collapsed"], found[i]["length"]) == (len(words), kept(words, runs), "own")
 
 
+def test_copies_at_the_distance_of_a_period():
+    """A grid place in one text can equal a word of the next; only words of one text are compared."""
+    for before in range(300, 460):
+        words = np.concatenate([np.arange(1, before + 1), np.tile(np.arange(1000, 1040), 2)]).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        bounds = np.array([0, before, before + 40, before + 80])
+        assert not len(find_runs(words, bounds)[0])
+
+
 def test_no_rows(spark):
     assert collapse_repeats(spark.createDataFrame([], "text string")).count() == 0
 
