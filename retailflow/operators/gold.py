@@ -51,9 +51,10 @@ def add_unseen_regions(silver: DataFrame, existing: DataFrame | None) -> DataFra
     return codes.join(keys, "region_code").select("region_sk", "region_code")
 
 
-def gold_dim_date(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
-    days = (end - start).days + 1
-    fd = F.date_add(F.lit(start), F.col("id").cast("int"))
+def gold_dim_date(spark: SparkSession, start: dt.date | None, end: dt.date | None) -> DataFrame:
+    """The calendar from ``start`` to ``end``; without dates, as silver without rows has none, it is empty."""
+    days = (end - start).days + 1 if start and end else 0
+    fd = F.date_add(F.lit(start).cast("date"), F.col("id").cast("int"))
     base = spark.range(0, max(days, 0)).select(fd.alias("full_date"))
     d = F.col("full_date")
     return base.select(date_key(d).alias("date_sk"), d.alias("full_date"), F.year(d).alias("year"),

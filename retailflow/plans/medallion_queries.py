@@ -52,7 +52,7 @@ def medallion_star(spark: SparkSession, data_dir: str, start: dt.date | None = N
     if start is None or end is None:
         lo, hi = gold.order_date_range(silver)
         start, end = start or lo, end or hi
-    dates = _keep(gold.gold_dim_date(spark, start, end)) if start and end else None
+    dates = _keep(gold.gold_dim_date(spark, start, end))
     fact = _keep(gold.gold_fact(silver, history, products, regions))
     return MedallionStar(run, silver, history, products, regions, dates, fact)
 
