@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators import cdc
 from ..operators.dimensions import dim_customer, dim_date, dim_product
-from ..operators.facts import FACT_COLUMNS, fact_sales
+from ..operators.facts import FACT_COLUMNS
 from ..operators.keys import assign_surrogate_keys
 from ..operators.quality import classic_checks
 from ..operators.staging import stage_sales
@@ -22,7 +22,7 @@ from ..sources.classic_feed import RAW_COLUMNS, load_raw, tag_landed_lines
 from ..sources.storage import Store, scratch_root
 from ..sources.tables import read_table
 from . import classic_reports as R
-from .classic_jobs import classic_full_refresh, file_load_summary, load_raw_job
+from .classic_jobs import append_fact_job, classic_full_refresh, file_load_summary, load_raw_job
 from .classic_star import CALENDAR_END, CALENDAR_START, classic_star, clock, materialize, star_from_staging
 
 # Default past time for as-of reconstructions.
@@ -300,13 +300,11 @@ def classic_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     territories = read_table(spark, data_dir, "region_territories")
     before, after = staging_before_and_after(spark, data_dir, now)
     old = star_from_staging(spark, before, holidays, territories, now)
-    old_fact = materialize(old.fact)
+    store = _store(spark, "fact-append")
+    store.write(old.fact, "fact_sales", read_back=False)
     after = materialize(after)
-    dc = dim_customer(after, now, existing=old.dim_customer)
-    dp = dim_product(after, now, existing=old.dim_product)
-    missing = after.join(old_fact.select("order_id"), "order_id", "left_anti")
-    added = fact_sales(missing, dc, dp, old.dim_region, CALENDAR_START, CALENDAR_END)
-    return old_fact.unionByName(added)
+    return append_fact_job(store, after, dim_customer(after, now, existing=old.dim_customer),
+                           dim_product(after, now, existing=old.dim_product), old.dim_region)
 
 
 def load_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
