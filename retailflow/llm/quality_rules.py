@@ -127,8 +127,8 @@ def judge_documents(documents: DataFrame, text: str = "text", rules: list[Rule]
     ``base_failed``: under 20 words, or over 30 % of the words in repeated eight-word windows.
     ``kept``: neither that nor any rule of the table. A column named ``quality`` is replaced.
 
-    Write the result before filtering on it. Spark moves a filter below the counts and repeats their
-    expressions there, which takes very long.
+    To filter on it, use ``good_documents`` or write the result first. Spark moves a filter below the
+    counts and repeats their expressions there, which takes very long.
     """
     work = measure(packed(documents, text=text))
     counts = [c for c in work.columns if c not in ("row", "text")]
@@ -136,3 +136,13 @@ def judge_documents(documents: DataFrame, text: str = "text", rules: list[Rule]
     work = work.withColumns({"base_failed": base_failed, "broken": broken_rules(rules)})
     kept = ~F.col("base_failed") & (F.size("broken") == 0)
     return unpacked(work.select("row", F.struct(*counts, "base_failed", "broken", kept.alias("kept")).alias("quality")), "quality")
+
+
+def good_documents(documents: DataFrame, text: str = "text", rules: list[Rule] = RULES) -> DataFrame:
+    """The documents that ``judge_documents`` keeps, with their own columns only.
+
+    Each one comes out of a list of one row or none: unlike a filter, that stays above the counts, so
+    nothing is worked out twice or written in between.
+    """
+    judged = judge_documents(packed(documents, text=text), rules=rules)
+    return judged.select(F.explode(F.when(F.col("quality.kept"), F.array("row"))).alias("row")).select("row.*")

@@ -17,7 +17,7 @@ from retailflow.llm.decontamination import find_benchmark_passages
 from retailflow.llm.language_id import identify_languages, train_prototypes
 from retailflow.llm.lm_scoring import score_documents, train_models
 from retailflow.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from retailflow.llm.quality_rules import judge_documents
+from retailflow.llm.quality_rules import good_documents, judge_documents
 from retailflow.llm.queries import tokenizer_path
 from retailflow.llm.quotations import link_quotations
 from retailflow.llm.secret_scan import redact_secrets, scan_secrets, train_ratios
@@ -60,6 +60,9 @@ def test_quality_counts(documents, texts):
     assert_same(rows(judged, *(f"quality.{f}" for f in fields)), Counter((i, *counts(t)) for i, t in texts))
     assert "a.b" in judged.columns
     assert not any(r["kept"] and r["base_failed"] for r in judged.select("quality.*").collect())
+    kept = good_documents(documents)
+    assert kept.columns == documents.columns
+    assert Counter(map(tuple, kept.collect())) == Counter(tuple(r)[:-1] for r in judged.collect() if r["quality"]["kept"])
 
 
 def test_quality_rules_name_what_is_broken(spark):
