@@ -13,7 +13,7 @@ from retailflow.llm.bpe_codec import encode_documents
 from retailflow.llm.decontamination import find_benchmark_passages
 from retailflow.llm.frames import packed
 from retailflow.llm.near_duplicates import drop_near_duplicates
-from retailflow.llm.quality_rules import judge_documents
+from retailflow.llm.quality_rules import good_documents
 from retailflow.llm.queries import contaminated, tokenizer_path
 from retailflow.llm.secret_scan import redact_secrets
 from retailflow.sources.storage import materialize
@@ -21,12 +21,8 @@ from retailflow.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects.
-
-    Verdicts are written before they are used: Spark would move the filter below the counts and work them
-    out anew wherever they occur.
-    """
-    return materialize(judge_documents(packed(docs, text="text"))).where("quality.kept").select("row.*")
+    """Drop the documents that a quality rule rejects."""
+    return good_documents(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
