@@ -91,7 +91,7 @@ def snapshot_value_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     """One row per (before row, after row) pair with one order id and different sales.
 
     Rows are first counted per (order id, sales) on each side, so the join compares
-    distinct values only and repeated rows are multiplied back out at the end.
+    distinct values only and repeated rows are multiplied back out at the end, one side after the other.
     """
     b = before.groupBy("order_id", F.col("sales").alias("sales_before")).agg(F.count(F.lit(1)).alias("_nb"))
     a = after.groupBy("order_id", F.col("sales").alias("sales_after")).agg(F.count(F.lit(1)).alias("_na"))
@@ -99,8 +99,9 @@ def snapshot_value_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     return pairs.select(
         "order_id", "sales_before", "sales_after",
         (F.col("sales_after") - F.col("sales_before")).cast("decimal(19,2)").alias("difference"),
-        F.explode(F.array_repeat(F.lit(0), (F.col("_nb") * F.col("_na")).cast("int"))).alias("_copy"),
-    ).drop("_copy")
+        F.explode(F.array_repeat("_na", F.col("_nb").cast("int"))).alias("_copies"),
+    ).select("order_id", "sales_before", "sales_after", "difference",
+             F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int"))).alias("_copy")).drop("_copy")
 
 
 DIFF_COLUMNS = [c for c in STAGING_COLUMNS if c != "_load_timestamp"]
@@ -134,6 +135,38 @@ def snapshot_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return deletes.unionByName(inserts)
 
 
+def replay_changes(raw: DataFrame, changes: DataFrame) -> DataFrame:
+    """The raw table after all changes, as distinct rows of the ten fields and how many ``copies`` each has.
+
+    A row exists as often as it landed, plus once for each INSERT of it, minus once for each DELETE. A change
+    landed twice counts once; changes that a load would reject count nothing.
+    """
+    images = changes.distinct().select(*[clean_field(c).alias(c) for c in FIELD_NAMES],
+                                       F.when(F.col("cdc_action") == "INSERT", 1).otherwise(-1).alias("n"))
+    rows = raw.select(*FIELD_NAMES, F.lit(1).alias("n")).unionByName(images.where(reject_reason(RAW_FIELDS).isNull()))
+    return rows.groupBy(*FIELD_NAMES).agg(F.sum("n").alias("copies")).where(F.col("copies") > 0)
+
+
+def merge_drift(merged: DataFrame, raw: DataFrame, changes: DataFrame, now: dt.datetime) -> DataFrame:
+    """Orders whose merged staging rows differ from a reload of the changed raw table, in number or content.
+
+    Both sides are counted per distinct row, the load time left out, so copies are never written out.
+    """
+    reloaded = stage_sales(replay_changes(raw, changes), now, carry=["copies"])
+    none = F.lit(0).cast("bigint")
+    both = merged.select(*DIFF_COLUMNS, F.lit(1).cast("bigint").alias("m"), none.alias("r")).unionByName(
+        reloaded.select(*DIFF_COLUMNS, none.alias("m"), F.col("copies").alias("r")))
+    counted = both.groupBy(*DIFF_COLUMNS).agg(F.sum("m").alias("m"), F.sum("r").alias("r"))
+
+    def sales(copies: str) -> F.Column:
+        return F.sum(F.col("sales") * F.col(copies)).cast("decimal(28,2)")
+
+    per_order = counted.groupBy("order_id").agg(
+        F.sum("m").alias("merged_rows"), F.sum("r").alias("reloaded_rows"), sales("m").alias("merged_sales"),
+        sales("r").alias("reloaded_sales"), F.bool_or(F.col("m") != F.col("r")).alias("_differs"))
+    return per_order.where("_differs").drop("_differs")
+
+
 def new_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     """Append-only change feed: after rows whose order id the before state lacks."""
     return after.join(before.select("order_id"), "order_id", "left_anti").select(
@@ -148,6 +181,14 @@ def pending_changes(changes: DataFrame, after_seq: int | None = None) -> DataFra
     return changes.where(F.col("change_seq") > F.lit(after_seq))
 
 
+def pending_summary(changes: DataFrame, after_seq: int | None = None) -> DataFrame:
+    """One row that says whether changes wait after ``after_seq``, how many, for how many orders and since when."""
+    return pending_changes(changes, after_seq).agg(
+        (F.count(F.lit(1)) > 0).alias("waiting"), F.count(F.lit(1)).alias("change_rows"),
+        F.countDistinct("order_id").alias("orders"), F.min("change_seq").alias("first_seq"),
+        F.max("change_seq").alias("last_seq"), F.min("changed_at").alias("waiting_since"))
+
+
 def correct_rows(df: DataFrame, key: str, values: list, assignments: dict) -> DataFrame:
     """Bulk update: rows whose ``key`` is in ``values`` take ``assignments``; other rows are unchanged."""
     hit = F.col(key).isin(values)

@@ -197,7 +197,7 @@ def staging_before_and_after(spark: SparkSession, data_dir: str, now: dt.datetim
     """Staging of the landed feed, and that staging after every change is merged."""
     now = now or clock()
     before = materialize(stage_sales(load_raw(read_table(spark, data_dir, "order_feed")), now))
-    after = cdc.apply_changes(before, read_table(spark, data_dir, "order_changes"), now)
+    after = materialize(cdc.apply_changes(before, read_table(spark, data_dir, "order_changes"), now))
     return before, after
 
 
@@ -260,6 +260,14 @@ def cdc_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.snapshot_changes(before, after)
 
 
+def merge_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders on which the merged staging and a full reload of the changed raw table disagree."""
+    now = clock()
+    _, merged = staging_before_and_after(spark, data_dir, now)
+    return cdc.merge_drift(merged, load_raw(read_table(spark, data_dir, "order_feed")),
+                           read_table(spark, data_dir, "order_changes"), now)
+
+
 def cdc_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     before, after = staging_before_and_after(spark, data_dir)
     return cdc.new_rows(before, after)
@@ -272,6 +280,11 @@ def cdc_pending_changes(spark: SparkSession, data_dir: str, after_seq: int | Non
     return cdc.pending_changes(changes, after_seq)
 
 
+def cdc_pending_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether changes wait after the first one in the feed, without consuming any."""
+    return cdc.pending_summary(read_table(spark, data_dir, "order_changes"))
+
+
 def customer_segment_migration(spark: SparkSession, data_dir: str, ts: dt.datetime = DEFAULT_AS_OF_TS) -> DataFrame:
     now = clock()
     past = dim_customer(staging_as_of_frame(spark, data_dir, ts, now), now)
@@ -302,7 +315,6 @@ def classic_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     old = star_from_staging(spark, before, holidays, territories, now)
     store = _store(spark, "fact-append")
     store.write(old.fact, "fact_sales", read_back=False)
-    after = materialize(after)
     return append_fact_job(store, after, dim_customer(after, now, existing=old.dim_customer),
                            dim_product(after, now, existing=old.dim_product), old.dim_region)
 

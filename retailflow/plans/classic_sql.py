@@ -394,3 +394,9 @@ FROM (SELECT _file_name, count(*) AS landed_rows FROM raw0 GROUP BY _file_name)
 LEFT JOIN (SELECT _file_name, count(*) AS kept FROM raw GROUP BY _file_name) r USING (_file_name)
 LEFT JOIN reached USING (_file_name)
 """
+
+PENDING_SUMMARY_SQL = """
+SELECT count(*) > 0 AS waiting, count(*) AS change_rows, count(DISTINCT order_id) AS orders,
+       min(change_seq) AS first_seq, max(change_seq) AS last_seq, min(changed_at) AS waiting_since
+FROM order_changes WHERE change_seq > (SELECT min(change_seq) FROM order_changes)
+"""

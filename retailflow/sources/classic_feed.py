@@ -9,11 +9,12 @@ same rules.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import clean_field
+from .storage import materialize
 
 # The ten classic CSV fields in file order, with the raw table's length limit of each.
 RAW_FIELDS = [
@@ -32,7 +33,9 @@ FIELD_NAMES = [name for name, _ in RAW_FIELDS]
 LINEAGE = ["_load_timestamp", "_file_name", "_row_number"]
 RAW_COLUMNS = FIELD_NAMES + LINEAGE
 
+# Fields bind by position: a short line is filled up with NULLs, and what follows the tenth field is ignored.
 CSV_SCHEMA = T.StructType([T.StructField(n, T.StringType(), True) for n in FIELD_NAMES])
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
 def reject_reason(limits: list[tuple[str, int]] = RAW_FIELDS) -> F.Column:
@@ -73,37 +76,26 @@ def load_raw(lines: DataFrame, limits: list[tuple[str, int]] = RAW_FIELDS) -> Da
     return accepted(tag_landed_lines(lines, limits))
 
 
-def read_csv_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Read classic CSV files into the landed-line shape.
-
-    Fields bind by position (header skipped); a short row is padded with NULLs and
-    extra fields are ignored. ``line_number`` is the line within its file (the header
-    is line 1), numbered by split start and the scan order within a split, so a file
-    split across tasks is still numbered in file order. ``loaded_at`` is the file's
-    modification time.
-    """
-    df = (
-        spark.read.schema(CSV_SCHEMA)
-        .option("header", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-    )
-    return number_csv_lines(df)
-
-
-def number_csv_lines(df: DataFrame) -> DataFrame:
-    """Add ``source_file``, ``line_number`` and ``loaded_at`` from the scan's file metadata."""
-    with_meta = df.select(
+def csv_lines(scan: DataFrame) -> DataFrame:
+    """The fields of a CSV scan beside each line's file, the file's load time and the split that holds the line."""
+    return scan.select(
         *FIELD_NAMES,
         F.col("_metadata.file_name").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("loaded_at"),
-        F.monotonically_increasing_id().alias("_scan_order"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_split"),
     )
-    # One window partition per landed file: files are bounded by the landing system.
-    w = Window.partitionBy("source_file").orderBy("_block", "_scan_order")
-    return with_meta.withColumn("line_number", (F.row_number().over(w) + 1).cast("bigint")).drop("_block", "_scan_order")
+
+
+def number_csv_lines(lines: DataFrame) -> DataFrame:
+    """Replace the split of each of the ``csv_lines`` by ``line_number``, its line in the file; the header is line 1.
+
+    Many tasks may read one large file. Lines are counted within their split, and a split begins where
+    those before it end, so only one row for each split is brought together.
+    """
+    placed = materialize(lines.withColumn("_place", F.monotonically_increasing_id()))
+    splits = placed.groupBy("_path", "_split").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    before = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("_path", "_split", (F.coalesce(F.sum("_lines").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
+    number = (F.col("_place") + F.col("_shift") + 2).alias("line_number")
+    return placed.join(starts, ["_path", "_split"]).select(*FIELD_NAMES, "source_file", "loaded_at", number)

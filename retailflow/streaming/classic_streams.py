@@ -22,8 +22,9 @@ from ..operators import cdc
 from ..operators.dimensions import dim_customer, dim_product
 from ..operators.facts import fact_sales
 from ..operators.runs import new_error_rows
+from ..plans.classic_jobs import load_raw_job
 from ..plans.classic_star import CALENDAR_END, CALENDAR_START
-from ..sources.classic_feed import CSV_SCHEMA, FIELD_NAMES, RAW_COLUMNS, tag_landed_lines
+from ..sources.classic_feed import CSV_OPTIONS, CSV_SCHEMA, FIELD_NAMES, csv_lines, number_csv_lines
 from ..sources.storage import BucketedTable, Store, materialize
 
 # How often the scheduled jobs wake up.
@@ -57,17 +58,19 @@ def _run(stream: DataFrame, on_batch, checkpoint: str, trigger: dict | None) ->
 
 
 def daily_rollup(fact: DataFrame) -> DataFrame:
-    """Revenue and profit per ``date_sk`` (NULL dates form one row)."""
+    """Revenue, profit and number of fact rows per ``date_sk`` (NULL dates form one row)."""
     return fact.groupBy("date_sk").agg(F.sum("sales_amount").cast("decimal(28,2)").alias("revenue"),
-                                       F.sum("profit_amount").cast("decimal(28,2)").alias("profit"))
+                                       F.sum("profit_amount").cast("decimal(28,2)").alias("profit"),
+                                       F.count(F.lit(1)).alias("fact_rows"))
 
 
-def refresh_daily(daily: DataFrame, old_fact_rows: DataFrame, new_fact_rows: DataFrame, fact: DataFrame) -> DataFrame:
-    """Recompute only the dates whose fact rows were removed or added."""
-    touched = old_fact_rows.select("date_sk").unionByName(new_fact_rows.select("date_sk")).distinct()
-    kept = daily.join(touched, daily["date_sk"].eqNullSafe(touched["date_sk"]), "left_anti")
-    redo = fact.join(touched, fact["date_sk"].eqNullSafe(touched["date_sk"]), "left_semi")
-    return kept.unionByName(daily_rollup(redo))
+def refresh_daily(daily: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+    """Take the removed fact rows off their dates and add the new ones; a date left without rows goes."""
+    sums = ["revenue", "profit", "fact_rows"]
+    less = daily_rollup(removed).select("date_sk", *((-F.col(c)).alias(c) for c in sums))
+    parts = daily.unionByName(less).unionByName(daily_rollup(added))
+    totals = parts.groupBy("date_sk").agg(*(F.sum(c).cast(daily.schema[c].dataType).alias(c) for c in sums))
+    return totals.where(F.col("fact_rows") > 0)
 
 
 # Hash buckets of order_id for staging and the fact; size so one bucket holds a few hundred MB.
@@ -168,38 +171,27 @@ def refresh_star_tables(store: Store, stg_table: BucketedTable, merged: DataFram
     new_part = materialize(old_part.join(keys, "order_id", "left_anti").unionByName(added))
     ft.write(new_part, version, touched, previous=batch_id)
     daily = store.read("daily_revenue", batch_id)
-    store.write(refresh_daily(daily, removed, added, ft.read(version)), "daily_revenue", version)
+    store.write(refresh_daily(daily, removed, new_part.join(keys, "order_id", "left_semi")), "daily_revenue", version)
 
 
 def start_file_ingest(spark: SparkSession, landing_dir: str, store: Store, checkpoint: str,
-                      trigger: dict | None = None, files_per_batch: int = 4) -> None:
-    """Load each new CSV file of ``landing_dir`` into ``raw_sales`` once, rejects into ``raw_rejects``.
+                      trigger: dict | None = None, files_per_batch: int | None = 4) -> None:
+    """Load each new CSV file of ``landing_dir``, compressed or not, into ``raw_sales`` once, rejects into ``raw_rejects``.
 
-    The stream's checkpoint remembers every file path it has taken, so a restart, a
-    replayed batch or a touched file loads nothing twice; source files stay in place.
+    The stream's checkpoint remembers every file path it has taken and ``load_log`` every file loaded, so a
+    restart, a replayed batch or a touched file loads nothing twice; source files stay in place.
     """
-    stream = (
-        spark.readStream.schema(CSV_SCHEMA).options(**KEEP_ALL_FILES).option("header", "true").option("quote", '"').option("escape", '"')
-        .option("mode", "PERMISSIVE").option("maxFilesPerTrigger", files_per_batch).csv(landing_dir)
-        .select(*FIELD_NAMES, F.col("_metadata.file_name").alias("source_file"),
-                F.col("_metadata.file_block_start").alias("_block"),
-                F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("loaded_at"))
-    )
+    limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    scan = spark.readStream.schema(CSV_SCHEMA).options(**KEEP_ALL_FILES, **CSV_OPTIONS, **limit).csv(landing_dir)
+    _run(csv_lines(scan), lambda batch, _: load_raw_job(store, number_csv_lines(batch)), checkpoint, trigger)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if store.exists("raw_sales", batch_id):
-            return
-        from pyspark.sql import Window
 
-        ordered = batch.withColumn("_scan", F.monotonically_increasing_id())
-        w = Window.partitionBy("source_file").orderBy("_block", "_scan")
-        lines = ordered.withColumn("line_number", (F.row_number().over(w) + 1).cast("bigint")).drop("_block", "_scan")
-        tagged = materialize(tag_landed_lines(lines))
-        store.write(tagged.where(F.col("_reject_reason").isNotNull()).select(*RAW_COLUMNS, "_reject_reason"),
-                    "raw_rejects", batch_id)
-        store.write(tagged.where(F.col("_reject_reason").isNull()).select(*RAW_COLUMNS), "raw_sales", batch_id)
+def load_archive(spark: SparkSession, landing_dir: str, store: Store, checkpoint: str) -> None:
+    """Load all files that wait in ``landing_dir`` in one batch run, then stop.
 
-    _run(stream, on_batch, checkpoint, trigger)
+    ``start_file_ingest`` with the same checkpoint goes on from there and doesn't read these files again.
+    """
+    start_file_ingest(spark, landing_dir, store, checkpoint, {"availableNow": True}, files_per_batch=None)
 
 
 def start_run_error_capture(spark: SparkSession, runs_dir: str, store: Store, checkpoint: str,

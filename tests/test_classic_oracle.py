@@ -29,6 +29,7 @@ CASES = [
     ("holiday_revenue_comparison", cq.holiday_revenue_comparison, S.HOLIDAY_REVENUE_COMPARISON_SQL),
     ("customer_cohort_revenue", cq.customer_cohort_revenue, S.CUSTOMER_COHORT_REVENUE_SQL),
     ("customer_name_conflicts", cq.customer_name_conflicts, S.CUSTOMER_NAME_CONFLICTS_SQL),
+    ("cdc_pending_summary", cq.cdc_pending_summary, S.PENDING_SUMMARY_SQL),
     ("product_category_conflicts", cq.product_category_conflicts, S.PRODUCT_CATEGORY_CONFLICTS_SQL),
 ]
 
