@@ -55,3 +55,15 @@ def test_the_stream_goes_on_where_the_archive_ends(spark):
     start_file_ingest(spark, landing, store, f"{root}/another", {"availableNow": True})
     assert loaded() == [*archive, ("c.csv", 1, "c1", None)]
     assert [r["_reject_reason"] for r in store.read_all("raw_rejects").collect()] == ["order_id is NULL"]
+
+
+def test_many_small_files_are_loaded_in_one_batch(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.mkdir(f"{root}/landing")
+    for i in range(30):
+        with open(f"{root}/landing/{i}.csv", "w") as file:
+            file.write(f"{HEADER}\no{i},2024-01-01\n")
+    store = Store(spark, f"{root}/store")
+    start_file_ingest(spark, f"{root}/landing", store, f"{root}/checkpoint", {"availableNow": True})
+    assert len(store.versions("load_log")) == 1
+    assert sorted(r["order_id"] for r in store.read_all("raw_sales").collect()) == sorted(f"o{i}" for i in range(30))
