@@ -67,3 +67,16 @@ def test_many_small_files_are_loaded_in_one_batch(spark):
     start_file_ingest(spark, f"{root}/landing", store, f"{root}/checkpoint", {"availableNow": True})
     assert len(store.versions("load_log")) == 1
     assert sorted(r["order_id"] for r in store.read_all("raw_sales").collect()) == sorted(f"o{i}" for i in range(30))
+
+
+def test_the_stream_takes_what_came_after_the_archive_in_one_batch(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.mkdir(f"{root}/landing")
+    store = Store(spark, f"{root}/store")
+    for part, load in (("old", load_archive), ("new", lambda *args: start_file_ingest(*args, {"availableNow": True}))):
+        for i in range(12):
+            with open(f"{root}/landing/{part}{i}.csv", "w") as file:
+                file.write(f"{HEADER}\n{part}{i},2024-01-01,c\n")
+        load(spark, f"{root}/landing", store, f"{root}/checkpoint")
+    assert len(store.versions("load_log")) == 2
+    assert store.read_all("raw_sales").select("order_id").distinct().count() == store.read_all("raw_sales").count() == 24
