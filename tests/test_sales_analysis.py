@@ -43,6 +43,13 @@ def test_bought_together(spark, large):
     assert found == partners(rows)
 
 
+def test_products_of_many_blocks_and_many_large_accounts(spark):
+    dice = random.Random(5)
+    rows = [(f"c{c}", f"P{p}") for c in range(90) for p in dice.sample(range(120), dice.choice([2, 5, 70]))]
+    fact = spark.createDataFrame(rows, "customer_id string, product_id string")
+    assert {tuple(r) for r in bought_together(fact, block=25).collect()} == partners(rows)
+
+
 def test_bought_together_of_nothing(spark):
     assert bought_together(spark.createDataFrame([], "customer_id string, product_id string")).count() == 0
 
