@@ -23,6 +23,12 @@ def test_versions_skip_unfinished_attempts(spark):
     assert store.read_all("t").count() == 18
 
 
+def test_a_bucket_is_one_file_however_many_tasks_had_its_rows(spark):
+    table = BucketedTable(Store(spark, scratch_root(spark, "bucket-test")), "s", "n", 4)
+    table.write(spark.range(1000).withColumnRenamed("id", "n").repartition(7), 0)
+    assert len(table.read(0).inputFiles()) == 4 and table.read(0).count() == 1000
+
+
 def test_bucketed_table_rewrites_only_touched_buckets(spark):
     store = Store(spark, scratch_root(spark, "bucket-test"))
     table = BucketedTable(store, "s", "coalesce(order_id, h)", 4)
