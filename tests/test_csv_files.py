@@ -80,3 +80,17 @@ def test_the_stream_takes_what_came_after_the_archive_in_one_batch(spark):
         load(spark, f"{root}/landing", store, f"{root}/checkpoint")
     assert len(store.versions("load_log")) == 2
     assert store.read_all("raw_sales").select("order_id").distinct().count() == store.read_all("raw_sales").count() == 24
+
+
+def test_files_are_not_looked_up_by_a_task_each(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.mkdir(f"{root}/landing")
+    for i in range(150):
+        with open(f"{root}/landing/{i}.csv", "w") as file:
+            file.write(f"{HEADER}\no{i},2024-01-01\n")
+    tracker, store = spark.sparkContext.statusTracker(), Store(spark, f"{root}/store")
+    before = {s for s in range(20_000) if tracker.getStageInfo(s)}
+    load_archive(spark, f"{root}/landing", store, f"{root}/checkpoint")
+    assert store.read_all("raw_sales").count() == 150
+    stages = [tracker.getStageInfo(s) for s in range(20_000) if s not in before]
+    assert 1 < max(s.numTasks for s in stages if s) < 150
