@@ -49,6 +49,21 @@ def test_an_order_keeps_its_last_change(spark, data_root):
     assert [store.read("cdc_offset", v).first()[0] for v in store.versions("cdc_offset")] == [11, 11, 12, 12]
 
 
+def test_waiting_change_files_are_merged_in_one_batch(spark):
+    root = scratch_root(spark, "waiting-changes")
+    store = Store(spark, f"{root}/tables")
+    # Made-up values in the order of the feed's fields.
+    changes = [(f"O{seq % 2}", "2025-01-02", "CUST-1", "Ann Lee", "Lamp", "Home", "North", f"{seq}.00", "1", "2.00",
+                "INSERT", False, "0", seq, NOW + dt.timedelta(seconds=seq)) for seq in range(4)]
+    for change in changes:
+        spark.createDataFrame([change], CHANGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+    nothing = spark.createDataFrame([], CHANGE_SCHEMA).select(*FIELD_NAMES)
+    staging_table(store, 2).write(stage_sales(nothing, NOW), 0)
+    start_change_stream(spark, f"{root}/landing", store, f"{root}/checkpoint", {"availableNow": True}, buckets=2)
+    assert store.versions("cdc_offset") == [1]
+    assert {(r["order_id"], int(r["sales"])) for r in staging_table(store, 2).read().collect()} == {("O0", 2), ("O1", 3)}
+
+
 def test_payload_files_in_reverse_order(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     payloads = read_table(spark, data_dir, "sales_payloads")
