@@ -25,5 +25,5 @@ def test_a_version_ends_where_the_next_stored_one_begins(spark):
     run = SilverRun(spark.createDataFrame(rows, "feed string, src_loaded_at timestamp_ntz, payload string"), keep)
     held = {(r["order_id"], r["from_pos"], r["to_pos"]) for r in run.versions.collect()}
     assert held == {("A", 1, 2), ("A", 2, 4), ("A", 4, 5), ("B", 1, 5), (None, 1, 5)}
-    # Typed rows, batch times and outcomes: the versions need no table of their own.
+    # Batch times, winners and outcomes: the versions need no table of their own.
     assert len(written) == 3
