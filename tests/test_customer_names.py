@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from retailflow.operators import customer_history
 from retailflow.operators.customer_history import names_at_changes
 
 BATCHES = 40
@@ -25,3 +26,13 @@ def test_names_of_kept_and_replaced_rows(spark):
     found = names_at_changes(versions, BATCHES).collect()
     assert {(r["customer_id"], r["pos"], r["present"], r["customer_name"] if r["present"] else None) for r in found} == want
     assert len(found) == len(want)
+
+
+def test_intervals_are_searched_only_where_the_latest_row_was_replaced(spark, monkeypatch):
+    # Customer a's order is corrected twice; the only named order of b moves to another customer.
+    day = dt.datetime(2025, 1, 1)
+    rows = [("a", 1, 3, day, "Ann"), ("a", 3, 5, day, "Ann"), ("a", 5, 9, day, "Anna"), ("b", 1, 4, day, "Bo"), ("b", 1, 9, day, None)]
+    written = []
+    monkeypatch.setattr(customer_history, "materialize", lambda df: written.append(df) or df)
+    names_at_changes(spark.createDataFrame(rows, "customer_id string, from_pos int, to_pos int, event_ts timestamp_ntz, customer_name string"), 9)
+    assert [(r["customer_id"], r["pos"]) for r in written[0].where("unsure").collect()] == [("b", 4)]
